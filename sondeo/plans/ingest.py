@@ -167,59 +167,59 @@ def _any_null(cols) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _check_parent(rows: DataFrame, spec: TableSpec, parent: DataFrame | None) -> DataFrame:
-    """Tag rows whose parent key is absent. The parent key is unique, so no fan-out."""
+def _split_by_parent(rows: DataFrame, spec: TableSpec, parent: DataFrame | None):
+    """Rows whose parent key exists, and the orphans tagged with their reason.
+
+    A semi join and an anti join on the parent's unique key: neither can
+    fan out, and a hot key on the child side is split by adaptive skew
+    handling.
+    """
     if parent is None:
-        return rows.withColumn("motivo", F.lit(None).cast("string"))
+        return rows, None
     keys = list(spec.parent_key)
-    flags = parent.select(*keys).withColumn("_padre", F.lit(True))
-    return (rows.join(flags, keys, "left")
-            .withColumn("motivo", F.when(F.col("_padre").isNull(), F.lit(REASON_NO_PARENT)))
-            .drop("_padre"))
+    parent_keys = parent.select(*keys)
+    kept = rows.join(parent_keys, keys, "left_semi")
+    orphans = rows.join(parent_keys, keys, "left_anti").withColumn("motivo", F.lit(REASON_NO_PARENT))
+    return kept, orphans
 
 
-def classify(norm: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
-    """All rows that the loader keeps track of, with ``motivo`` NULL for accepted rows.
+def classify(norm: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> Loaded:
+    """Split normalised rows into accepted rows and quarantined rows with a ``motivo``.
 
     Keyed tables count identical rows once and reject every row of a key
-    that still has several distinct rows; line tables keep repeats.
+    that still has several distinct rows; line tables keep repeats. The
+    accepted plan does not contain the quarantine branches, so tables
+    built on top of it stay small.
     """
     cols = spec.columns
     if spec.key is None:
         missing = norm.where(_any_null(spec.required)).withColumn("motivo", F.lit(REASON_REQUIRED))
         present = norm.where(~_any_null(spec.required))
-        checked = _check_parent(present, spec, parent)
-        return missing.select(*cols, "motivo").unionByName(checked.select(*cols, "motivo"))
-
-    key = list(spec.key)
-    rows = norm.distinct()
-    missing = rows.where(_any_null(spec.required)).withColumn("motivo", F.lit(REASON_REQUIRED))
-    keyed = rows.where(~_any_null(spec.required))
-    per_key = keyed.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.first(F.struct(*cols)).alias("_row"),
-    )
-    single = per_key.where(F.col("_n") == 1).select("_row.*")
-    conflicting = per_key.where(F.col("_n") > 1).select(*key)
-    repeated = (keyed.join(conflicting, key, "left_semi")
-                .withColumn("motivo", F.lit(REASON_REPEATED_KEY)))
-    checked = _check_parent(single, spec, parent)
-    return (missing.select(*cols, "motivo")
-            .unionByName(repeated.select(*cols, "motivo"))
-            .unionByName(checked.select(*cols, "motivo")))
-
-
-def split(name: str, classified: DataFrame) -> Loaded:
-    cols = SPECS[name].columns
-    clean = classified.where(F.col("motivo").isNull()).select(*cols)
-    quarantine = classified.where(F.col("motivo").isNotNull()).select(*cols, "motivo")
-    return Loaded(name, clean, quarantine)
+        base = present
+    else:
+        key = list(spec.key)
+        rows = norm.distinct()
+        missing = rows.where(_any_null(spec.required)).withColumn("motivo", F.lit(REASON_REQUIRED))
+        keyed = rows.where(~_any_null(spec.required))
+        per_key = keyed.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.first(F.struct(*cols)).alias("_row"),
+        )
+        base = per_key.where(F.col("_n") == 1).select("_row.*")
+        conflicting = per_key.where(F.col("_n") > 1).select(*key)
+        repeated = (keyed.join(conflicting, key, "left_semi")
+                    .withColumn("motivo", F.lit(REASON_REPEATED_KEY)))
+        missing = missing.unionByName(repeated.select(*cols, "motivo"))
+    clean, orphans = _split_by_parent(base, spec, parent)
+    quarantine = missing.select(*cols, "motivo")
+    if orphans is not None:
+        quarantine = quarantine.unionByName(orphans.select(*cols, "motivo"))
+    return Loaded(spec.name, clean.select(*cols), quarantine)
 
 
 def load(name: str, raw: DataFrame, parent_clean: DataFrame | None = None) -> Loaded:
     """Normalise, validate and split one raw table against its clean parent."""
-    spec = SPECS[name]
-    return split(name, classify(NORMALIZERS[name](raw), spec, parent_clean))
+    return classify(NORMALIZERS[name](raw), SPECS[name], parent_clean)
 
 
 class CleanSurvey:

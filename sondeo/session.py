@@ -20,9 +20,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sondeo", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "sondeo", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs rely on (AQE on, UI off)."""
     b = (SparkSession.builder.master(master).appName(app_name)
+         .config("spark.driver.memory", driver_memory)
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
