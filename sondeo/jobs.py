@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeo.plans import analytic, census, descriptive, households, income, sampling
+from sondeo.plans import analytic, census, descriptive, households, income, models, sampling
 from sondeo.plans.ingest import CleanSurvey
 from sondeo.sources.tables import RawTables
 
@@ -169,3 +169,29 @@ def sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.model_sample(_frame(spark, tables_dir))
+
+
+# Models ------------------------------------------------------------------
+
+def _fits(spark: SparkSession, tables_dir: str):
+    return models.fit_cohorts(sampling.model_sample(_frame(spark, tables_dir)))
+
+
+def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.design_matrix(sampling.model_sample(_frame(spark, tables_dir)))
+
+
+def probit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.coefficients(spark, _fits(spark, tables_dir))
+
+
+def probit_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fit_statistics(spark, _fits(spark, tables_dir))
+
+
+def probit_marginal_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.effects(spark, _fits(spark, tables_dir))
+
+
+def probit_marginal_effects_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.effects(spark, _fits(spark, tables_dir), weighted=True)
