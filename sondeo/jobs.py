@@ -11,8 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeo.plans import analytic, census, descriptive, households, income, models, sampling
+from sondeo.plans import (
+    analytic,
+    census,
+    descriptive,
+    households,
+    income,
+    load,
+    models,
+    sampling,
+    validation,
+)
 from sondeo.plans.ingest import CleanSurvey
+from sondeo.schemas import SPECS
+from sondeo.session import warehouse_for
 from sondeo.sources.tables import RawTables
 
 
@@ -195,3 +207,89 @@ def probit_marginal_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probit_marginal_effects_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.effects(spark, _fits(spark, tables_dir), weighted=True)
+
+
+# Integrity reports -------------------------------------------------------
+
+def null_required_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.null_required_report(RawTables(spark, tables_dir))
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.duplicate_key_report(RawTables(spark, tables_dir))
+
+
+def orphan_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.orphan_row_report(RawTables(spark, tables_dir))
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validation_summary(RawTables(spark, tables_dir))
+
+
+def census_column_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.census_column_audit(spark, RawTables(spark, tables_dir)["censo_2020"])
+
+
+def census_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.census_preview(RawTables(spark, tables_dir)["censo_2020"])
+
+
+# Stored loads ------------------------------------------------------------
+
+def warehouse(spark: SparkSession, tables_dir: str) -> load.Warehouse:
+    """The stored tables built from ``tables_dir`` (below ``spark.checkpoint.dir``)."""
+    return load.Warehouse(spark, warehouse_for(spark, tables_dir))
+
+
+def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Load ``name`` (after its parents) into the warehouse and return the stored clean table."""
+    wh = warehouse(spark, tables_dir)
+    spec = SPECS[name]
+    chain = [name]
+    while SPECS[chain[-1]].parent:
+        chain.append(SPECS[chain[-1]].parent)
+    errors = load.load_all(RawTables(spark, tables_dir), wh, tables=tuple(reversed(chain)))
+    if name in errors:
+        raise RuntimeError(f"load of {name} failed: {errors[name]}")
+    return wh.clean(spec.name)
+
+
+def ingest_viviendas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "viviendas")
+
+
+def ingest_hogares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "hogares")
+
+
+def ingest_poblacion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "poblacion")
+
+
+def ingest_ingresos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "ingresos")
+
+
+def ingest_gastos_persona(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "gastos_persona")
+
+
+def ingest_gastos_hogar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "gastos_hogar")
+
+
+def ingest_censo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "censo_2020")
+
+
+def survey_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every table parents first and report rows read, loaded and rejected."""
+    raw, wh = RawTables(spark, tables_dir), warehouse(spark, tables_dir)
+    load.load_all(raw, wh)
+    return load.load_report(raw, wh)
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything, rebuild the derived and analytic tables; rows per wave."""
+    return load.full_refresh(RawTables(spark, tables_dir), warehouse(spark, tables_dir))

@@ -97,8 +97,13 @@ def _wmean(cond: Column, value: Column) -> Column:
     return F.try_divide(_wsum(cond, value), _wsum(cond & value.isNotNull()))
 
 
+def _ratio(num: Column, den: Column) -> Column:
+    """num / den where a numerator over no rows is 0; NULL for a zero or missing divisor."""
+    return F.try_divide(F.coalesce(num, F.lit(0.0)), den)
+
+
 def _share(base: Column, cond: Column) -> Column:
-    return F.try_divide(_wsum(base & cond), _wsum(base))
+    return _ratio(_wsum(base & cond), _wsum(base))
 
 
 def _has(cond: Column) -> Column:
@@ -147,7 +152,7 @@ def unemployment_rate(censo: DataFrame) -> DataFrame:
 
 def own_account_rate(censo: DataFrame) -> DataFrame:
     """Weight of own-account workers over workers with a stated position."""
-    col = F.try_divide(_wsum(is_working() & is_own_account()), _wsum(is_working() & has_stated_position()))
+    col = _ratio(_wsum(is_working() & is_own_account()), _wsum(is_working() & has_stated_position()))
     return _indicator(censo, is_working(), {"tasa_cuenta_propia_ent": col})
 
 
@@ -170,8 +175,8 @@ def state_indicators(censo: DataFrame) -> DataFrame:
         "ingreso_ent_promedio": _wmean(has_stated_income(), _c("ingtrmen")),
         "tasa_desempleo_ent": _share(in_labour_force(), is_job_seeker()),
         **_education_cols(),
-        "tasa_cuenta_propia_ent": F.try_divide(_wsum(is_working() & is_own_account()),
-                                               _wsum(is_working() & has_stated_position())),
+        "tasa_cuenta_propia_ent": _ratio(_wsum(is_working() & is_own_account()),
+                                         _wsum(is_working() & has_stated_position())),
     }
     wide = _indicator(censo, is_youth_earner(), cols)
     return wide.withColumn(
