@@ -85,3 +85,13 @@ MODEL_CLUSTER = "upm"
 
 # Two-sided 95% normal critical value.
 Z_95 = 1.959964
+
+# Survey module file stem -> clean table.
+MODULE_TABLES = {
+    "viviendas": "viviendas",
+    "concentradohogar": "hogares",
+    "poblacion": "poblacion",
+    "ingresos": "ingresos",
+    "gastospersona": "gastos_persona",
+    "gastoshogar": "gastos_hogar",
+}
