@@ -25,12 +25,17 @@ from sondeo.plans import (
 from sondeo.plans.ingest import CleanSurvey
 from sondeo.schemas import SPECS
 from sondeo.session import warehouse_for
+from sondeo.sources.sinks import stage
 from sondeo.sources.tables import RawTables
 
 
-def clean_tables(spark: SparkSession, tables_dir: str) -> CleanSurvey:
-    """The clean survey and census tables of a delivery folder (lazy)."""
-    return CleanSurvey(RawTables(spark, tables_dir))
+def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = True) -> CleanSurvey:
+    """The clean survey and census tables of a delivery folder.
+
+    Each clean table is checkpointed once when first used, so a job that
+    reads it in several places cleans it once.
+    """
+    return CleanSurvey(RawTables(spark, tables_dir), materialize=materialize)
 
 
 def _census(spark, tables_dir) -> DataFrame:
@@ -172,25 +177,27 @@ def cohort_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trimmed_cohort_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.trimmed_cohort_sample(_frame(spark, tables_dir))
+    return sampling.trimmed_cohort_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
 
 
 def sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.sample_sizes(sampling.trimmed_cohort_sample(_frame(spark, tables_dir)))
+    rows = sampling.cohort_rows(_frame(spark, tables_dir))
+    return sampling.sample_sizes(sampling.trimmed_cohort_sample(rows))
 
 
 def model_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.model_sample(_frame(spark, tables_dir))
+    return sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
 
 
 # Models ------------------------------------------------------------------
 
 def _fits(spark: SparkSession, tables_dir: str):
-    return models.fit_cohorts(sampling.model_sample(_frame(spark, tables_dir)))
+    return models.fit_cohorts(sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir))))
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.design_matrix(sampling.model_sample(_frame(spark, tables_dir)))
+    sample = sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
+    return models.design_matrix(stage(sample, "model-sample"))
 
 
 def probit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,3 +300,8 @@ def survey_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load everything, rebuild the derived and analytic tables; rows per wave."""
     return load.full_refresh(RawTables(spark, tables_dir), warehouse(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per table, wave and reason."""
+    return validation.quarantine_summary(clean_tables(spark, tables_dir))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeo.functions.normal import pdf_sql, upper_tail_sql
-from sondeo.session import ensure_checkpoint_dir
+from sondeo.sources.sinks import stage
 
 log = logging.getLogger(__name__)
 
@@ -107,13 +107,11 @@ class ProbitModels:
         self.terms = terms
         self.width = max((len(t) for t in terms.values()), default=0)
         self.max_iter, self.tol, self.fisher_steps = max_iter, tol, fisher_steps
-        ensure_checkpoint_dir(design.sparkSession)
-        # Every step rescans these rows: checkpoint them so each step plans
+        # Every step rescans these rows: write them once so each step plans
         # a plain scan and a lost executor does not replay the upstream job.
-        self.design = (design.select(*group_cols, F.col(response).cast("double").alias("_y"),
-                                     F.col(weight).cast("double").alias("_w"),
-                                     F.col(cluster).alias("_cl"), F.col("x"))
-                       .checkpoint(eager=True))
+        self.design = stage(design.select(*group_cols, F.col(response).cast("double").alias("_y"),
+                                          F.col(weight).cast("double").alias("_w"),
+                                          F.col(cluster).alias("_cl"), F.col("x")), "probit-design")
 
     # -- expressions -----------------------------------------------------
     def _is_sql(self, group: tuple) -> str:

@@ -9,8 +9,8 @@ partition plus the number of rows of its group in earlier partitions.
 Those per-partition counts form a table of at most partitions + groups
 rows, which is checked before it is broadcast.
 
-The tagged rows are checkpointed so that positions stay fixed even when
-a task is retried on another executor.
+The tagged rows are written once to the shared folder, so positions stay
+fixed even when a task is retried on another executor.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeo.session import ensure_checkpoint_dir
+from sondeo.sources.sinks import stage
 
 # Largest offsets table that is broadcast; beyond it the join shuffles.
 BROADCAST_BLOCKS_LIMIT = 200_000
@@ -34,15 +34,14 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     so that ranks are repeatable and ties spread across partitions.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     tagged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = stage(tagged, "ranks")
 
     blocks = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
@@ -93,8 +92,9 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value: str,
     quantile is v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
     Returns one row per group with columns ``q0, q1, ...`` in ``qs`` order.
     """
-    vals = long.where(F.col(value).isNotNull()).select(*group_cols, value, *tie_cols)
-    ranked = rank_within(vals, group_cols, [value, *tie_cols])
+    ties = [c for c in tie_cols if c not in group_cols and c != value]
+    vals = long.where(F.col(value).isNotNull()).select(*group_cols, value, *ties)
+    ranked = rank_within(vals, group_cols, [value, *ties])
     n = F.col("_size")
     picks = []
     for i, q in enumerate(qs):

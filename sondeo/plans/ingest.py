@@ -33,6 +33,7 @@ from sondeo.functions.keys import (
     strip_zero_decimal,
 )
 from sondeo.schemas import SPECS, TableSpec
+from sondeo.sources.sinks import stage
 
 REASON_REQUIRED = "requerido_nulo"
 REASON_REPEATED_KEY = "clave_repetida"
@@ -223,20 +224,28 @@ def load(name: str, raw: DataFrame, parent_clean: DataFrame | None = None) -> Lo
 
 
 class CleanSurvey:
-    """Lazily cleaned tables of one raw delivery, each loaded against its clean parent.
+    """Cleaned tables of one raw delivery, each loaded against its clean parent.
 
     ``raw`` maps table names to raw DataFrames (for example ``RawTables``).
+    With ``materialize`` each clean table is written once to the shared
+    folder the first time it is used: every later use (children's
+    parent checks, joins in several branches of one plan) then reads it
+    instead of repeating its cleaning, and plans stay short.
     """
 
-    def __init__(self, raw):
+    def __init__(self, raw, materialize: bool = False):
         self.raw = raw
+        self.materialize = materialize
         self._loaded: dict[str, Loaded] = {}
 
     def loaded(self, name: str) -> Loaded:
         if name not in self._loaded:
             spec = SPECS[name]
             parent = self.loaded(spec.parent).clean if spec.parent else None
-            self._loaded[name] = load(name, self.raw[name], parent)
+            got = load(name, self.raw[name], parent)
+            if self.materialize:
+                got = Loaded(got.name, stage(got.clean, f"clean-{name}"), got.quarantine)
+            self._loaded[name] = got
         return self._loaded[name]
 
     def __getitem__(self, name: str) -> DataFrame:

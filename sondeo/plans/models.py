@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sondeo import presets
 from sondeo.operators.probit import ProbitModels, marginal_effects, two_sided_p
 from sondeo.schemas import PK
-from sondeo.session import ensure_checkpoint_dir
+from sondeo.sources.sinks import stage
 
 GROUP = ["anio", "edad_min", "edad_max"]
 FACTORS = presets.MODEL_FACTOR_TERMS
@@ -92,8 +92,7 @@ def design_matrix(sample: DataFrame) -> DataFrame:
 
 def fit_cohorts(sample: DataFrame):
     """Fit every cohort's model; returns {cohort: ProbitFit}."""
-    ensure_checkpoint_dir(sample.sparkSession)
-    fixed = sample.checkpoint(eager=True)
+    fixed = stage(sample, "model-sample")
     rows, names = design(fixed)
     models = ProbitModels(rows, GROUP, names, response=presets.MODEL_RESPONSE,
                           weight=presets.MODEL_WEIGHT, cluster=presets.MODEL_CLUSTER)

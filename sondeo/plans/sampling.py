@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sondeo import presets
 from sondeo.operators.ranking import exact_quantiles
 from sondeo.schemas import PK
+from sondeo.sources.sinks import stage
 
 COHORT = ["anio", "edad_min", "edad_max"]
 INCOME = "ingreso_total_hogar_per_capita_sin_jovenes"
@@ -28,7 +29,9 @@ def cohorts_table(spark: SparkSession, cohorts=presets.COHORTS) -> DataFrame:
 
 
 def tag_cohort(frame: DataFrame, cohorts=presets.COHORTS) -> DataFrame:
-    """Rows that fall in a cohort, with its ``edad_min`` and ``edad_max``."""
+    """Rows that fall in a cohort, with its ``edad_min`` and ``edad_max`` (kept if already tagged)."""
+    if "edad_min" in frame.columns and "edad_max" in frame.columns:
+        return frame
     lo = hi = None
     for year, a, b in cohorts:
         cond = (F.col("anio") == year) & F.col("edad").between(a, b)
@@ -38,6 +41,11 @@ def tag_cohort(frame: DataFrame, cohorts=presets.COHORTS) -> DataFrame:
             .where(F.col("edad_min").isNotNull()))
 
 
+def cohort_rows(frame: DataFrame) -> DataFrame:
+    """Cohort rows written once, for jobs that read them several times (bounds, then trimming)."""
+    return stage(tag_cohort(frame), "cohort-rows")
+
+
 def _long(tagged: DataFrame) -> DataFrame:
     """Income and minutes stacked as (cohort, variable, value) so one sort serves both."""
     stack = F.expr(f"stack(2, 'ingreso', cast({INCOME} as double), "

@@ -123,3 +123,18 @@ def census_preview(census: DataFrame, rows: int = 5) -> DataFrame:
     cols = [F.col(by_name[c]).alias(c) if c in by_name else F.lit(None).cast(types[c]).alias(c)
             for c in presets.CENSUS_REQUIRED_COLUMNS]
     return census.select(*cols).limit(rows)
+
+
+def quarantine_summary(clean) -> DataFrame:
+    """Rejected rows per table, wave and reason, from the loaders' quarantines.
+
+    ``clean`` is a ``CleanSurvey``; the census has no wave (NULL).
+    """
+    parts = []
+    for name in ALL_TABLES:
+        q = clean.loaded(name).quarantine
+        anio = F.col("anio") if SPECS[name].wave else F.lit(None).cast("int")
+        parts.append(q.groupBy(anio.alias("anio"), "motivo").agg(F.count(F.lit(1)).alias("filas"))
+                     .select(F.lit(name).alias("tabla"), F.col("anio").cast("int"), "motivo",
+                             F.col("filas").cast("bigint")))
+    return _union(parts)

@@ -34,3 +34,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` a single
+    time and keeps it columnar, so later scans prune columns and push
+    filters down. Used where a result is read several times or must stay
+    fixed across task retries.
+    """
+    from sondeo.session import fresh_folder
+
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondeo.session import ensure_checkpoint_dir
 from sondeo.sources import sinks
+from sondeo.sources.sinks import stage
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -31,11 +31,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: list[str] | None =
 def rewrite_buckets(df: DataFrame, path: str) -> None:
     """Replace the ``cubeta`` partitions present in ``df``.
 
-    ``df`` is checkpointed first, since it is usually computed from the
-    same table it replaces.
+    ``df`` is staged first, since it is usually computed from the same
+    table it replaces.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = stage(df, "bucket-rewrite")
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cubeta").parquet(path))
 
