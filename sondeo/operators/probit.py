@@ -252,7 +252,7 @@ class ProbitModels:
                 "sum(_w) AS sw", "sum(_w * _y) AS swy", "count(1) AS n",
                 "sum(_phi) AS sphi", "sum(_w * _phi) AS swphi",
                 "count(DISTINCT _cl) AS clusters",
-                "count_if(least(_mu, _mu1) < 1e-12D) AS extreme"]
+                "count_if(abs(_y - _mu) > 1e-10D) AS imperfect"]
         aggs += [f"sum(_pe * x[{i}]) AS pe{i}" for i in range(k)]
         aggs += [f"sum(_w * _pe * x[{i}]) AS wpe{i}" for i in range(k)]
         aggs += [f"sum(_h * x[{i}] * x[{j}]) AS h{i}_{j}" for i, j in _pairs(k)]
@@ -274,8 +274,8 @@ class ProbitModels:
             f.wmean_phi = s["swphi"] / f.sum_w
             f.mean_phi_eta_x = np.array([s[f"pe{i}"] for i in range(kk)]) / f.n
             f.wmean_phi_eta_x = np.array([s[f"wpe{i}"] for i in range(kk)]) / f.sum_w
-            if s["extreme"] and s["extreme"] > 0:
-                f.problems.append(f"separation: {s['extreme']} rows predicted with certainty")
+            if s["imperfect"] == 0:
+                f.problems.append("separation: every row is predicted with certainty")
             if f.clusters < 2:
                 f.problems.append("fewer than two clusters")
                 continue
