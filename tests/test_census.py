@@ -109,3 +109,17 @@ def test_indicators_match_duckdb(spark, name, sql, folder):
     for k in ref:
         for a, b in zip(got[k], ref[k]):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ntile_queries_match_duckdb(spark, folder):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    clean = load("censo_2020", spark.read.parquet(os.path.join(sf_dir, "censo_2020.parquet"))).clean
+    got = sorted(tuple(r) for r in census.youth_income_ntile(clean).collect())
+    ref = sorted(tuple(r) for r in _duck(sf_dir, census_sql.YOUTH_INCOME_NTILE))
+    assert got == ref
+    got_mean = {r.entidad: r.ingreso_juv_mediana for r in census.youth_lower_half_mean(clean).collect()}
+    ref_mean = dict(_duck(sf_dir, census_sql.YOUTH_LOWER_HALF_MEAN))
+    assert got_mean.keys() == ref_mean.keys()
+    for k in ref_mean:
+        assert got_mean[k] == pytest.approx(ref_mean[k], rel=1e-12)
