@@ -17,8 +17,7 @@ def _col(c: str | Column) -> Column:
 
 def blank_as_null(c: str | Column) -> Column:
     """Trim; an empty result becomes NULL."""
-    t = F.trim(_col(c).cast("string"))
-    return F.when(t != "", t)
+    return F.nullif(F.trim(_col(c).cast("string")), F.lit(""))
 
 
 def cut_at_dot(c: str | Column) -> Column:
@@ -40,8 +39,7 @@ def normalize_id(c: str | Column, width: int | None = None) -> Column:
 
 def strip_zero_decimal(c: str | Column) -> Column:
     """Trim a text code and drop one trailing '.0'; blank becomes NULL."""
-    t = blank_as_null(c)
-    return blank_as_null(F.regexp_replace(t, r"\.0$", ""))
+    return F.nullif(F.regexp_replace(F.trim(_col(c).cast("string")), r"\.0$", ""), F.lit(""))
 
 
 def parse_int_code(c: str | Column) -> Column:
