@@ -1,0 +1,60 @@
+"""Survey plans against their DuckDB restatements, on the test tables and the odd tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from sondeo import jobs
+from sondeo.plans import survey_sql
+from sondeo.sources.tables import RAW_TABLES
+
+CASES = {
+    "household_profile": (survey_sql.HOUSEHOLD_PROFILE, ["folioviv", "foliohog", "anio"]),
+    "person_profile": (survey_sql.PERSON_PROFILE, ["folioviv", "foliohog", "numren", "anio"]),
+    "head_spouse_schooling": (survey_sql.HEAD_SPOUSE_SCHOOLING, ["folioviv", "foliohog", "anio"]),
+    "person_income": (survey_sql.PERSON_INCOME, ["folioviv", "foliohog", "numren", "anio"]),
+    "earner_context": (survey_sql.EARNER_CONTEXT, ["folioviv", "foliohog", "numren", "anio"]),
+    "peer_wages": (survey_sql.PEER_WAGES, ["entidad", "anio"]),
+    "analytic_table": (survey_sql.ANALYTIC_TABLE, ["folioviv", "foliohog", "numren", "anio"]),
+    "rows_per_wave": (survey_sql.ROWS_PER_WAVE, ["anio"]),
+}
+
+
+def duck_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
+
+
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_duckdb(spark, folder, name):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sql, key = CASES[name]
+    got_df = getattr(jobs, name)(spark, sf_dir)
+    cols, ref = duck_rows(sf_dir, sql)
+    assert got_df.columns == cols
+    got = {tuple(r[k] for k in key): r.asDict() for r in got_df.collect()}
+    ref_map = {tuple(r[k] for k in key): r for r in ref}
+    assert len(got) == len(ref) == len(ref_map)
+    assert got.keys() == ref_map.keys()
+    bad = [(k, c, got[k][c], ref_map[k][c]) for k in ref_map for c in cols
+           if not _same(got[k][c], ref_map[k][c])]
+    assert not bad[:5]
