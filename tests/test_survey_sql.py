@@ -21,6 +21,12 @@ CASES = {
     "peer_wages": (survey_sql.PEER_WAGES, ["entidad", "anio"]),
     "analytic_table": (survey_sql.ANALYTIC_TABLE, ["folioviv", "foliohog", "numren", "anio"]),
     "rows_per_wave": (survey_sql.ROWS_PER_WAVE, ["anio"]),
+    "analysis_frame": (survey_sql.ANALYSIS_FRAME, ["folioviv", "foliohog", "numren", "anio"]),
+    "attendance_rate_overall": (survey_sql.ATTENDANCE_RATE_OVERALL, []),
+    "attendance_rate_by_age": (survey_sql.ATTENDANCE_RATE_BY_AGE, ["edad"]),
+    "attendance_rate_by_sex": (survey_sql.ATTENDANCE_RATE_BY_SEX, ["sexo_lbl"]),
+    "attendance_rate_by_region": (survey_sql.ATTENDANCE_RATE_BY_REGION, ["region"]),
+    "attendance_rate_by_state_wave": (survey_sql.ATTENDANCE_RATE_BY_STATE_WAVE, ["entidad", "anio"]),
 }
 
 
