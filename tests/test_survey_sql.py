@@ -27,6 +27,10 @@ CASES = {
     "attendance_rate_by_sex": (survey_sql.ATTENDANCE_RATE_BY_SEX, ["sexo_lbl"]),
     "attendance_rate_by_region": (survey_sql.ATTENDANCE_RATE_BY_REGION, ["region"]),
     "attendance_rate_by_state_wave": (survey_sql.ATTENDANCE_RATE_BY_STATE_WAVE, ["entidad", "anio"]),
+    "cohort_quantiles": (survey_sql.COHORT_QUANTILES, ["anio", "edad_min"]),
+    "trimmed_cohort_sample": (survey_sql.TRIMMED_COHORT_SAMPLE, ["folioviv", "foliohog", "numren", "anio"]),
+    "sample_sizes": (survey_sql.SAMPLE_SIZES, ["anio", "edad_min"]),
+    "model_sample": (survey_sql.MODEL_SAMPLE, ["folioviv", "foliohog", "numren", "anio"]),
 }
 
 
