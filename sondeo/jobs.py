@@ -39,7 +39,8 @@ def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = True)
 
 
 def _census(spark, tables_dir) -> DataFrame:
-    return clean_tables(spark, tables_dir)["censo_2020"]
+    # Census-only jobs read the clean census once: no need to write it first.
+    return clean_tables(spark, tables_dir, materialize=False)["censo_2020"]
 
 
 def _derived(spark, tables_dir) -> analytic.Derived:
