@@ -50,8 +50,8 @@ def parse_int_code(c: str | Column) -> Column:
 def two_digit_code(c: str | Column) -> Column:
     """Integer value of a code written as two digits ('1', '01', '1.0' -> '01').
 
-    NULL or non-numeric input gives '00', as an integer format of a missing
-    value does in the survey's original tools.
+    NULL or non-numeric input gives '00' (a missing state is grouped as
+    state '00' rather than dropped).
     """
     n = cut_at_dot(c).try_cast("int")
     return F.when(n.isNull(), F.lit("00")).otherwise(pad_left(n.cast("string"), 2))
