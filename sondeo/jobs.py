@@ -29,18 +29,19 @@ from sondeo.sources.sinks import stage
 from sondeo.sources.tables import RawTables
 
 
-def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = True) -> CleanSurvey:
+def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = False) -> CleanSurvey:
     """The clean survey and census tables of a delivery folder.
 
-    Each clean table is checkpointed once when first used, so a job that
-    reads it in several places cleans it once.
+    Plans stay lazy by default, so a job's filters (one wave, one state)
+    reach the raw scans through the cleaning; Spark reuses the exchanges of
+    a clean table read in several places. ``materialize`` writes each clean
+    table once instead.
     """
     return CleanSurvey(RawTables(spark, tables_dir), materialize=materialize)
 
 
 def _census(spark, tables_dir) -> DataFrame:
-    # Census-only jobs read the clean census once: no need to write it first.
-    return clean_tables(spark, tables_dir, materialize=False)["censo_2020"]
+    return clean_tables(spark, tables_dir)["censo_2020"]
 
 
 def _derived(spark, tables_dir) -> analytic.Derived:

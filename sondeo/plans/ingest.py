@@ -204,9 +204,12 @@ def classify(norm: DataFrame, spec: TableSpec, parent: DataFrame | None = None)
         keyed = rows.where(~_any_null(spec.required))
         per_key = keyed.groupBy(*key).agg(
             F.count(F.lit(1)).alias("_n"),
-            F.first(F.struct(*cols)).alias("_row"),
+            F.first(F.struct(*[c for c in cols if c not in key])).alias("_row"),
         )
-        base = per_key.where(F.col("_n") == 1).select("_row.*")
+        # Key columns come from the grouping keys (not the struct), so filters on
+        # them (such as one wave) push down through the aggregates to the scan.
+        base = per_key.where(F.col("_n") == 1).select(
+            *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in cols])
         conflicting = per_key.where(F.col("_n") > 1).select(*key)
         repeated = (keyed.join(conflicting, key, "left_semi")
                     .withColumn("motivo", F.lit(REASON_REPEATED_KEY)))
