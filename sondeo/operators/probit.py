@@ -74,12 +74,6 @@ class ProbitFit:
         return self.sum_wy * math.log(p) + (self.sum_w - self.sum_wy) * math.log(1.0 - p)
 
 
-def _lit(v) -> str:
-    if isinstance(v, str):
-        return "'" + v.replace("'", "''") + "'"
-    return repr(v)
-
-
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 
@@ -114,20 +108,23 @@ class ProbitModels:
                                           F.col(cluster).alias("_cl"), F.col("x")), "probit-design")
 
     # -- expressions -----------------------------------------------------
-    def _is_sql(self, group: tuple) -> str:
-        return " AND ".join(f"{c} = {_lit(v)}" for c, v in zip(self.group_cols, group))
-
-    def _eta_sql(self, betas: dict[tuple, np.ndarray]) -> str:
-        cases = []
-        for g, b in betas.items():
-            lin = " + ".join(f"x[{i}] * {float(bi)!r}D" for i, bi in enumerate(b))
-            cases.append(f"WHEN {self._is_sql(g)} THEN {lin}")
-        return "CASE " + " ".join(cases) + " END"
-
-    def _rows_sql(self, betas: dict[tuple, np.ndarray]) -> str:
-        """SQL over ``{design}``: per-row eta, Phi, 1 - Phi, phi and lambda at ``betas``."""
-        wanted = " OR ".join(f"({self._is_sql(g)})" for g in betas)
+    def _coefficients(self, betas: dict[tuple, np.ndarray]) -> DataFrame:
+        """One row per group with its coefficient array (zero padded to the widest group).
+
+        The coefficients travel as data through a broadcast join rather than
+        as literals in the expression, so every Newton step runs the same
+        generated code and compiles it once.
+        """
+        rows = [(*g, [float(v) for v in b] + [0.0] * (self.width - len(b))) for g, b in betas.items()]
+        types = {f.name: f.dataType.simpleString() for f in self.design.schema.fields}
+        schema = ", ".join(f"{c} {types[c]}" for c in self.group_cols) + ", _b array<double>"
+        return self.design.sparkSession.createDataFrame(rows, schema)
+
+    def _rows_sql(self) -> str:
+        """SQL over ``{design}`` and ``{coef}``: per-row eta, Phi, 1 - Phi, phi and lambda."""
         floor = f"{PROB_FLOOR!r}D"
+        lin = " + ".join(f"d.x[{i}] * c._b[{i}]" for i in range(self.width))
+        on = " AND ".join(f"d.{c} = c.{c}" for c in self.group_cols)
         return f"""
             SELECT *, _y * _phi / _mu - (1.0D - _y) * _phi / _mu1 AS _lam FROM (
               SELECT *,
@@ -137,10 +134,12 @@ class ProbitModels:
               FROM (
                 SELECT *, {upper_tail_sql("_a")} AS _q FROM (
                   SELECT *, abs(_eta) AS _a FROM (
-                    SELECT *, {self._eta_sql(betas)} AS _eta FROM {{design}} WHERE {wanted}))))"""
+                    SELECT /*+ BROADCAST(c) */ d.*, {lin} AS _eta
+                    FROM {{design}} d JOIN {{coef}} c ON {on}))))"""
 
-    def _query(self, sql: str) -> list:
-        return self.design.sparkSession.sql(sql, design=self.design).collect()
+    def _query(self, sql: str, betas: dict[tuple, np.ndarray]) -> list:
+        return self.design.sparkSession.sql(sql, design=self.design,
+                                            coef=self._coefficients(betas)).collect()
 
     def _step_sums(self, betas, observed: bool) -> dict[tuple, dict]:
         k = self.width
@@ -151,10 +150,10 @@ class ProbitModels:
         aggs += [f"sum(_h * x[{i}] * x[{j}]) AS h{i}_{j}" for i, j in _pairs(k)]
         groups = ", ".join(self.group_cols)
         sql = (f"SELECT {groups}, {', '.join(aggs)} FROM ("
-               f"SELECT *, _w * {curv} AS _h, _w * _lam AS _g FROM ({self._rows_sql(betas)})"
+               f"SELECT *, _w * {curv} AS _h, _w * _lam AS _g FROM ({self._rows_sql()})"
                f") GROUP BY {groups}")
         out = {}
-        for r in self._query(sql):
+        for r in self._query(sql, betas):
             g = tuple(r[c] for c in self.group_cols)
             kk = len(self.terms[g])
             out[g] = {
@@ -246,7 +245,7 @@ class ProbitModels:
         k = self.width
         groups = ", ".join(self.group_cols)
         base = (f"SELECT *, _w * _lam * (_lam + _eta) AS _h, _w * _lam AS _g, _phi * _eta AS _pe "
-                f"FROM ({self._rows_sql(betas)})")
+                f"FROM ({self._rows_sql()})")
         aggs = ["sum(_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))) AS ll",
                 "sum(_w * (_y - _mu) * (_y - _mu) / (_mu * _mu1)) AS pearson",
                 "sum(_w) AS sw", "sum(_w * _y) AS swy", "count(1) AS n",
@@ -257,13 +256,13 @@ class ProbitModels:
         aggs += [f"sum(_w * _pe * x[{i}]) AS wpe{i}" for i in range(k)]
         aggs += [f"sum(_h * x[{i}] * x[{j}]) AS h{i}_{j}" for i, j in _pairs(k)]
         stats = {tuple(r[c] for c in self.group_cols): r for r in self._query(
-            f"SELECT {groups}, {', '.join(aggs)} FROM ({base}) GROUP BY {groups}")}
+            f"SELECT {groups}, {', '.join(aggs)} FROM ({base}) GROUP BY {groups}", betas)}
         # Cluster scores: summed per (group, cluster), then their outer products per group.
         scores = ", ".join(f"sum(_g * x[{i}]) AS s{i}" for i in range(k))
         outer = ", ".join(f"sum(s{i} * s{j}) AS m{i}_{j}" for i, j in _pairs(k))
         meat = {tuple(r[c] for c in self.group_cols): r for r in self._query(
             f"SELECT {groups}, {outer} FROM (SELECT {groups}, _cl, {scores} FROM ({base}) "
-            f"GROUP BY {groups}, _cl) GROUP BY {groups}")}
+            f"GROUP BY {groups}, _cl) GROUP BY {groups}", betas)}
         for g in betas:
             f, s, m = fits[g], stats[g], meat[g]
             kk = len(f.terms)
