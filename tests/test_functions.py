@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from sondeo.functions import keys, recode
 from sondeo.functions.normal import normal_cdf
