@@ -9,6 +9,8 @@ return what they stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sondeo.plans import (
@@ -25,10 +27,14 @@ from sondeo.plans import (
 from sondeo.plans.ingest import CleanSurvey
 from sondeo.schemas import SPECS
 from sondeo.session import warehouse_for
+from sondeo.sources import sinks
 from sondeo.sources.sinks import stage
 from sondeo.sources.tables import RawTables
 
 
+log = logging.getLogger(__name__)
+
+
 def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = False) -> CleanSurvey:
     """The clean survey and census tables of a delivery folder.
 
@@ -82,7 +88,11 @@ def own_account_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return census.state_indicators(_census(spark, tables_dir))
+    """Compute the nine state indicators, store them, and return the stored table."""
+    wh = warehouse(spark, tables_dir)
+    sinks.write_whole(census.state_indicators(_census(spark, tables_dir)),
+                      wh.derived_path("state_indicators"))
+    return wh.derived("state_indicators").select(*census.STATE_INDICATOR_COLUMNS)
 
 
 def youth_income_ntile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,16 +138,26 @@ def peer_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _derived(spark, tables_dir).peer_wages
 
 
-def analytic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _analytic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytic.analytic_table(_derived(spark, tables_dir))
 
 
+def analytic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the analytic table, overwrite the stored copy, log rows per wave, return it."""
+    wh = warehouse(spark, tables_dir)
+    sinks.write_whole(_analytic(spark, tables_dir), wh.derived_path("analytic_table"))
+    stored = wh.derived("analytic_table").select(*analytic.ANALYTIC_COLUMNS)
+    counts = {r["anio"]: r["filas"] for r in analytic.rows_per_wave(stored).collect()}
+    log.info("analytic table rows per wave: %s", counts)
+    return stored
+
+
 def rows_per_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytic.rows_per_wave(analytic_table(spark, tables_dir))
+    return analytic.rows_per_wave(_analytic(spark, tables_dir))
 
 
 def household_income_excluding_youth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = analytic.household_income_excluding_youth(analytic_table(spark, tables_dir))
+    rows = analytic.household_income_excluding_youth(_analytic(spark, tables_dir))
     return rows.select("folioviv", "foliohog", "numren", "anio",
                        "ingreso_total_hogar_per_capita_sin_jovenes")
 
@@ -258,9 +278,13 @@ def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     chain = [name]
     while SPECS[chain[-1]].parent:
         chain.append(SPECS[chain[-1]].parent)
-    errors = load.load_all(RawTables(spark, tables_dir), wh, tables=tuple(reversed(chain)))
+    raw = RawTables(spark, tables_dir)
+    errors = load.load_all(raw, wh, tables=tuple(reversed(chain)))
     if name in errors:
         raise RuntimeError(f"load of {name} failed: {errors[name]}")
+    for r in load.load_report(raw, wh, tables=(name,)).collect():
+        log.info("%s wave %s: read %s, loaded %s, rejected %s",
+                 name, r["anio"], r["leidas"], r["cargadas"], r["rechazadas"])
     return wh.clean(spec.name)
 
 
