@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from sondeo import jobs
+from sondeo.plans import analytic
 
 
 def _plan(df) -> str:
@@ -26,5 +27,6 @@ def test_state_indicators_scan_census_once_without_joins(spark, sf001):
 
 
 def test_state_tables_are_broadcast(spark, sf001):
-    plan = _plan(jobs.analytic_table(spark, sf001))
+    clean = jobs.clean_tables(spark, sf001)
+    plan = _plan(analytic.analytic_table(analytic.derive(clean, clean["censo_2020"])))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
