@@ -60,11 +60,13 @@ class Warehouse:
         return self.clean(name)
 
 
-def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFrame | None) -> None:
+def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFrame | None,
+                waves: tuple[int, ...] | None = None) -> None:
     """Clean one raw table and write its clean rows and its quarantine.
 
     Both outputs come from one persisted classification, so the cleaning
-    runs once for the two writes.
+    runs once for the two writes. With ``waves`` exactly those wave
+    partitions are replaced, even when one of them ends up empty.
     """
     spec = SPECS[name]
     loaded = load(name, raw, parent_clean)
@@ -74,7 +76,10 @@ def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFram
     try:
         clean = both.where(F.col("motivo").isNull()).drop("motivo")
         rejected = both.where(F.col("motivo").isNotNull())
-        if spec.wave:
+        if spec.wave and waves is not None:
+            sinks.write_waves(clean, wh.clean_path(name), waves)
+            sinks.write_waves(rejected, wh.quarantine_path(name), waves)
+        elif spec.wave:
             sinks.write_by_wave(clean, wh.clean_path(name))
             sinks.write_by_wave(rejected, wh.quarantine_path(name))
         else:
@@ -102,7 +107,7 @@ def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
             if waves is not None:
                 src = src.where(F.col("anio").isin(*waves))
                 parent = parent.where(F.col("anio").isin(*waves)) if parent is not None else None
-            store_table(wh, name, src, parent)
+            store_table(wh, name, src, parent, waves)
         except Exception as exc:  # a failed table must not stop the others
             errors[name] = str(exc)
             log.error("load of %s failed: %s", name, exc)

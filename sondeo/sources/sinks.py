@@ -19,6 +19,13 @@ def write_by_wave(df: DataFrame, path: str, wave_col: str = "anio") -> None:
      .partitionBy(wave_col).parquet(path))
 
 
+def write_waves(df: DataFrame, path: str, waves, wave_col: str = "anio") -> None:
+    """Replace exactly the given wave partitions, also when a wave's new content is empty."""
+    for w in waves:
+        part = df.where(df[wave_col] == w).drop(wave_col)
+        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{wave_col}={w}")
+
+
 def write_whole(df: DataFrame, path: str) -> None:
     """Replace the whole table (tables without a wave, derived tables)."""
     df.write.mode("overwrite").parquet(path)
