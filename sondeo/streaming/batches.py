@@ -28,15 +28,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: list[str] | None =
      .partitionBy("lote", *(by or [])).parquet(path))
 
 
-def rewrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the ``cubeta`` partitions present in ``df``.
+def rewrite_buckets(df: DataFrame, path: str, touched: list[int] | None = None) -> None:
+    """Replace the ``cubeta`` partitions present in ``df``, and empty the other touched ones.
 
     ``df`` is staged first, since it is usually computed from the same
-    table it replaces.
+    table it replaces. A touched bucket with no rows left is overwritten
+    with an empty partition, so no stale rows survive in it.
     """
     fixed = stage(df, "bucket-rewrite")
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("cubeta").parquet(path))
+    if touched:
+        present = set(touched_buckets(fixed))
+        for b in sorted(set(touched) - present):
+            fixed.where(F.lit(False)).drop("cubeta").write.mode("overwrite").parquet(f"{path}/cubeta={b}")
 
 
 def touched_buckets(df: DataFrame) -> list[int]:

@@ -42,9 +42,9 @@ class CensusStream:
                   .where(F.col("cubeta").isin(*touched)).drop("lote", "cubeta"))
         loaded = classify(staged, SPECS["censo_2020"])
         rewrite_buckets(loaded.clean.withColumn("cubeta", bucket_of(key, self.buckets)),
-                        f"{self.out_dir}/clean")
+                        f"{self.out_dir}/clean", touched)
         rewrite_buckets(loaded.quarantine.withColumn("cubeta", bucket_of(key, self.buckets)),
-                        f"{self.out_dir}/quarantine")
+                        f"{self.out_dir}/quarantine", touched)
 
     def run_available(self) -> None:
         stream = (self.spark.readStream.schema(CENSO)
