@@ -54,3 +54,16 @@ def test_odd_tables_load_without_losing_rows(spark, odd):
             # Exact repeats collapse into one row before the checks.
             assert kept + rejected <= read
         assert loaded.clean.where(F.col(loaded.clean.columns[0]).isNull()).count() == 0
+
+
+def test_text_input_is_parsed_like_typed_input(spark):
+    # Values as a CSV reader delivers them: everything is text.
+    rows = [("0100000001", "1.0", " 2", "2018", "301", "16.0", " ", "1.0", "3", "x")]
+    df = spark.createDataFrame(rows, "folioviv string, foliohog string, numren string, anio string, "
+                                     "parentesco string, edad string, sexo string, tiene_b string, "
+                                     "disc_oir string, otorg_b string")
+    hh = spark.createDataFrame([("0100000001", "1", 2018)], "folioviv string, foliohog string, anio int")
+    out = load("poblacion", df, hh).clean.first()
+    assert (out.foliohog, out.numren, out.anio) == ("1", "02", 2018)
+    assert (out.parentesco, out.edad, out.sexo, out.tiene_b) == (301, 16, None, 1)
+    assert (out.disc_oir, out.otorg_b, out.disc1) == ("3", "x", None)
