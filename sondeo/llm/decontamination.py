@@ -26,9 +26,12 @@ BROADCAST_WINDOWS = 2_000_000
 
 
 def words(text: str = "text") -> Column:
-    """Words of a text; digits joined by a point or comma are one number, null is empty."""
-    joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[0-9])[.,](?=[0-9])", "")
-    return F.filter(F.split(joined, BETWEEN_WORDS), lambda w: w != "")
+    """Words of a text; digits joined by a point or comma are one number, null is empty.
+
+    The first and the last word may be empty.
+    """
+    joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"([0-9])[.,](?=[0-9])", "$1")
+    return F.split(joined, BETWEEN_WORDS)
 
 
 def _slot(word: Column) -> Column:
@@ -71,7 +74,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     match nothing; repeated rows count once. Texts are read twice: all for the
     search, those with matches again to compare their placeholders.
     """
-    items = stage(benchmark.where("item_id IS NOT NULL").select("item_id", words().alias("words")).distinct()
+    items = stage(benchmark.where("item_id IS NOT NULL").select("item_id", F.filter(words(), lambda w: w != "").alias("words")).distinct()
                   .transform(_with_windows).select("item_id", "words", F.posexplode_outer("windows").alias("item_at", "window"))
                   .where(~_all_slots()).select("item_id", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words")), "items")
     keys = items.select("item_id", "item_at", "window")

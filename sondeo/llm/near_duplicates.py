@@ -153,12 +153,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     links, tested, turn = None, None, 0
     while True:
-        order = F.struct((F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")).alias("rank"), "doc_id", "root")
+        order = F.struct((F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.col("doc_id")).alias("rank"), "doc_id", "root")
         pivots = (crowded.groupBy("bucket").agg(F.min(order).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
                   .where("low < high").select("bucket", F.col("p.doc_id").alias("pivot"), F.col("p.root").alias("pivot_root")))
         pairs = crowded.join(pivots, "bucket").where("root != pivot_root").select("pivot", "doc_id").distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["pivot", "doc_id"], "left_anti")
+        pairs = stage(pairs, "pairs")  # later rounds have few, and their size then decides how they are joined
         compared = stage(
             pairs.join(members.select(F.col("doc_id").alias("pivot"), F.col("members").alias("one")), "pivot")
             .join(members.select("doc_id", F.col("members").alias("two")), "doc_id")
