@@ -10,6 +10,7 @@ return what they stored.
 from __future__ import annotations
 
 import logging
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -207,6 +208,11 @@ def sample_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_sizes(sampling.trimmed_cohort_sample(rows))
 
 
+def attendance_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance of the model cohorts before and after trimming, to show what trimming removes."""
+    return sampling.attendance_rate_by_cohort(sampling.cohort_rows(_frame(spark, tables_dir)))
+
+
 def model_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
 
@@ -226,6 +232,11 @@ def probit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.coefficients(spark, _fits(spark, tables_dir))
 
 
+def probit_predicted_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted attendance probability per model row, to compare with observed rates by region."""
+    return models.predicted_probabilities(sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir))))
+
+
 def probit_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fit_statistics(spark, _fits(spark, tables_dir))
 
@@ -280,8 +291,8 @@ def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         chain.append(SPECS[chain[-1]].parent)
     raw = RawTables(spark, tables_dir)
     errors = load.load_all(raw, wh, tables=tuple(reversed(chain)))
-    if name in errors:
-        raise RuntimeError(f"load of {name} failed: {errors[name]}")
+    if errors:
+        raise RuntimeError(f"load of {name} failed: {errors}")
     for r in load.load_report(raw, wh, tables=(name,)).collect():
         log.info("%s wave %s: read %s, loaded %s, rejected %s",
                  name, r["anio"], r["leidas"], r["cargadas"], r["rechazadas"])
@@ -317,10 +328,18 @@ def ingest_censo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survey_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every table parents first and report rows read, loaded and rejected."""
+    """Load every table parents first and report rows read, loaded and rejected.
+
+    Tables that fail to load are warned about and left out.
+    """
     raw, wh = RawTables(spark, tables_dir), warehouse(spark, tables_dir)
-    load.load_all(raw, wh)
-    return load.load_report(raw, wh)
+    errors = load.load_all(raw, wh)
+    for name, error in errors.items():
+        warnings.warn(f"{name} is not in the load report: {error}", stacklevel=2)
+    loaded = tuple(t for t in load.LOAD_ORDER if t not in errors)
+    if not loaded:
+        raise RuntimeError(f"no table could be loaded: {errors}")
+    return load.load_report(raw, wh, tables=loaded)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from sondeo.sources.sinks import stage
 
-# Largest offsets table that is broadcast; beyond it the join shuffles.
-BROADCAST_BLOCKS_LIMIT = 200_000
-
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
                 partitions: int | None = None) -> DataFrame:
@@ -50,9 +47,8 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .withColumn("_start", F.sum("_cnt").over(in_group.orderBy("_pid")) - F.col("_cnt"))
               .withColumn("_size", F.sum("_cnt").over(in_group))
               .select("_pid", *group_cols, "_start", "_first", "_size"))
-    n_blocks = blocks.count()
-    side = F.broadcast(blocks) if n_blocks <= BROADCAST_BLOCKS_LIMIT else blocks
-    side = side.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *group_cols]],
+    # At most one row per partition and group; the size found at run time decides how it is joined.
+    side = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *group_cols]],
                        "_start", "_first", "_size")
     cond = reduce(lambda a, b: a & b,
                   [tagged[c].eqNullSafe(side[f"_b_{c}"]) for c in ["_pid", *group_cols]])

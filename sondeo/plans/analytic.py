@@ -76,7 +76,8 @@ def wide_person_table(d: Derived) -> DataFrame:
     """The analytic table's rows with the carried columns the analysis frame needs."""
     hh = d.households.select(*HK, "region", "entidad", "ambito", "tiene_internet", "factor",
                              "est_socio", "tot_integ", "upm")
-    states = d.state_indicators.select(
+    # Only two-character codes can match a household, which also bounds what is broadcast.
+    states = d.state_indicators.where(F.length("entidad") == 2).select(
         "entidad", *[F.col(k).alias(v) for k, v in CENSUS_RENAMES.items()])
     rows = (d.persons.join(hh, list(HK), "inner")
             .join(d.head_spouse, list(HK), "left")
@@ -133,7 +134,7 @@ def analysis_frame(wide: DataFrame, supply: DataFrame | None,
     """
     rows = household_income_excluding_youth(wide)
     if supply is not None:
-        sup = supply.select("entidad", "anio", "razon_alumnos_escuelas", "ratio_ems_ent",
+        sup = supply.where(F.length("entidad") == 2).select("entidad", "anio", "razon_alumnos_escuelas", "ratio_ems_ent",
                             "ratio_superior_ent").dropDuplicates(["entidad", "anio"])
         rows = rows.join(F.broadcast(sup), ["entidad", "anio"], "left")
     else:

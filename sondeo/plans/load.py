@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sondeo.plans import analytic
 from sondeo.plans.ingest import load
+from sondeo.presets import CENSUS_REQUIRED_COLUMNS
 from sondeo.schemas import SPECS, SURVEY_LOAD_ORDER
 from sondeo.sources import sinks
 
@@ -47,11 +48,11 @@ class Warehouse:
         return f"{self.root}/derived/{name}"
 
     def clean(self, name: str) -> DataFrame:
-        return sinks.read_stored(self.spark, self.clean_path(name), SPECS[name].columns)
+        return sinks.read_stored(self.spark, self.clean_path(name), SPECS[name].schema)
 
     def quarantine(self, name: str) -> DataFrame:
         return sinks.read_stored(self.spark, self.quarantine_path(name),
-                                 [*SPECS[name].columns, "motivo"])
+                                 StructType([*SPECS[name].schema.fields, StructField("motivo", StringType())]))
 
     def derived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.derived_path(name))
@@ -64,34 +65,35 @@ def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFram
                 waves: tuple[int, ...] | None = None) -> None:
     """Clean one raw table and write its clean rows and its quarantine.
 
-    Both outputs come from one persisted classification, so the cleaning
-    runs once for the two writes. With ``waves`` exactly those wave
-    partitions are replaced, even when one of them ends up empty.
+    Both outputs come from one stored classification, so the cleaning runs
+    once for the two writes. Of a survey table exactly the given waves are
+    replaced (by default those in ``raw``), clean rows and quarantine alike,
+    also where one of them ends up empty.
     """
     spec = SPECS[name]
+    if name == "censo_2020":
+        missing = set(CENSUS_REQUIRED_COLUMNS) - {c.strip().lower() for c in raw.columns}
+        if missing:
+            raise ValueError(f"the census delivery lacks the columns {sorted(missing)}")
     loaded = load(name, raw, parent_clean)
-    both = (loaded.clean.withColumn("motivo", F.lit(None).cast("string"))
-            .unionByName(loaded.quarantine)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        clean = both.where(F.col("motivo").isNull()).drop("motivo")
-        rejected = both.where(F.col("motivo").isNotNull())
-        if spec.wave and waves is not None:
-            sinks.write_waves(clean, wh.clean_path(name), waves)
-            sinks.write_waves(rejected, wh.quarantine_path(name), waves)
-        elif spec.wave:
-            sinks.write_by_wave(clean, wh.clean_path(name))
-            sinks.write_by_wave(rejected, wh.quarantine_path(name))
-        else:
-            sinks.write_whole(clean, wh.clean_path(name))
-            sinks.write_whole(rejected, wh.quarantine_path(name))
-    finally:
-        both.unpersist()
+    both = loaded.clean.withColumn("motivo", F.lit(None).cast("string")).unionByName(loaded.quarantine)
+    with sinks.staged(both, f"load-{name}") as rows:
+        outputs = ((rows.where(F.col("motivo").isNull()).drop("motivo"), wh.clean_path(name)),
+                   (rows.where(F.col("motivo").isNotNull()), wh.quarantine_path(name)))
+        if spec.wave and waves is None:
+            waves = tuple(r[0] for r in raw.select(F.col("anio").cast("int")).distinct().collect())
+            if None not in waves:
+                waves += (None,)
+        for df, path in outputs:
+            if spec.wave:
+                sinks.write_waves(df, path, waves)
+            else:
+                sinks.write_whole(df, path)
 
 
 def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
              tables: tuple[str, ...] = LOAD_ORDER) -> dict[str, str]:
-    """Load tables parents first; a failing table is reported and the others still run.
+    """Load tables parents first; a failing table stops its children, and the others still run.
 
     With ``waves`` only those waves of the survey tables are loaded, and
     only their partitions are replaced. Returns {table: error} for failures.
@@ -101,6 +103,10 @@ def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
         spec = SPECS[name]
         if waves is not None and not spec.wave:
             continue
+        if spec.parent in errors:
+            errors[name] = f"its parent {spec.parent} failed to load"
+            log.error("load of %s skipped: %s", name, errors[name])
+            continue
         try:
             src = raw[name]
             parent = wh.clean(spec.parent) if spec.parent else None
@@ -163,9 +169,10 @@ def refresh_derived(wh: Warehouse) -> DataFrame:
 def full_refresh(raw, wh: Warehouse) -> DataFrame:
     """Load every table, rebuild the derived tables and the analytic table; rows per wave.
 
-    Safe to rerun after a stop: each step replaces what it writes.
+    Safe to rerun after a stop: each step replaces what it writes. If any
+    table fails to load, this raises before a derived table is touched.
     """
     errors = load_all(raw, wh)
     if errors:
-        log.error("tables that failed to load: %s", sorted(errors))
+        raise RuntimeError(f"derived tables left as they are, because loads failed: {errors}")
     return refresh_derived(wh)

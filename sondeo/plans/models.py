@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeo import presets
+from sondeo.functions.normal import normal_cdf
 from sondeo.operators.probit import ProbitModels, marginal_effects, two_sided_p
 from sondeo.schemas import PK
 from sondeo.sources.sinks import stage
@@ -139,3 +140,22 @@ def effects(spark: SparkSession, fits, weighted: bool = False) -> DataFrame:
         for t, e, s in zip(terms, eff, err):
             rows.append((*g, t, float(e), float(s), *_interval(float(e), float(s))))
     return spark.createDataFrame(rows, EFFECT_SCHEMA)
+
+
+def predicted_probabilities(sample: DataFrame) -> DataFrame:
+    """Fitted attendance probability of each model row, from the coefficients of its cohort.
+
+    Cohorts without a fit are absent; fitting warns about them.
+    """
+    fixed = stage(sample, "model-sample")
+    rows, names = design(fixed)
+    fits = ProbitModels(rows, GROUP, names, response=presets.MODEL_RESPONSE,
+                        weight=presets.MODEL_WEIGHT, cluster=presets.MODEL_CLUSTER).fit()
+    betas = {g: F.array(*[F.lit(float(b)) for b in f.beta]) for g, f in fits.items() if f.ok}
+    beta = _by_cohort(betas) if betas else F.lit(None).cast("array<double>")
+    score = F.aggregate(F.zip_with(F.slice("x", 1, F.size("_beta")), "_beta", lambda x, b: x * b),
+                        F.lit(0.0), lambda s, v: s + v)
+    return (rows.withColumn("_beta", beta).where(F.col("_beta").isNotNull())
+            .withColumn("_score", score)
+            .select(*PK, "edad_min", "edad_max", "region", "factor", "asis_esc_bin",
+                    normal_cdf("_score").alias("probabilidad")))

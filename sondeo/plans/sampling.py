@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sondeo import presets
 from sondeo.operators.ranking import exact_quantiles
+from sondeo.operators.weighted import weighted_mean
 from sondeo.schemas import PK
 from sondeo.sources.sinks import stage
 
@@ -134,3 +135,20 @@ def model_sample(frame: DataFrame, bounds: DataFrame | None = None) -> DataFrame
     complete = reduce(lambda a, b: a & b,
                       [F.col(c).isNotNull() for c in SHARED_MODEL_COLUMNS + ["ratio_nivel", "pct_nivel"]])
     return rows.where(complete).select(*MODEL_SAMPLE_COLUMNS)
+
+
+def attendance_rate_by_cohort(frame: DataFrame) -> DataFrame:
+    """Rows and weighted attendance per cohort: all, children of the head, and the trimmed sample."""
+    rows = tag_cohort(frame)
+
+    def part(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*COHORT).agg(F.count(F.lit(1)).alias(f"personas_{name}"),
+                                       weighted_mean("asis_esc_bin", "factor").alias(f"tasa_{name}"))
+
+    out = cohorts_table(frame.sparkSession)
+    groups = {"total": rows, "hijos": rows.where(F.col("parentesco").isin(*presets.CHILDREN)),
+              "final": trimmed_cohort_sample(rows, keep=("asis_esc_bin", "factor"))}
+    for name, df in groups.items():
+        out = out.join(part(df, name), COHORT, "left")
+    return out.select(*COHORT, *[F.coalesce(c, F.lit(0).cast(t)).alias(c) for name in groups
+                                 for c, t in ((f"personas_{name}", "bigint"), (f"tasa_{name}", "double"))])

@@ -48,7 +48,11 @@ def null_required_report(raw) -> DataFrame:
 
 
 def duplicate_key_report(raw) -> DataFrame:
-    """Keys in two or more rows of the keyed tables, with row and distinct-row counts."""
+    """Keys in two or more rows of the keyed tables, with row and distinct-row counts.
+
+    ``clave_registro`` starts with the dwelling key; household and person add their number.
+    """
+    order = ("folioviv", "anio", "foliohog", "numren", "id_viv", "id_persona")
     parts = []
     for name in KEYED_TABLES:
         spec = SPECS[name]
@@ -56,7 +60,7 @@ def duplicate_key_report(raw) -> DataFrame:
         anio = F.col("anio") if spec.wave else F.lit(None).cast("int")
         parts.append(rep.select(
             F.lit(name).alias("tabla"),
-            F.concat_ws("|", *[F.col(k).cast("string") for k in spec.key]).alias("clave_registro"),
+            F.concat_ws("|", *[F.col(k).cast("string") for k in order if k in spec.key]).alias("clave_registro"),
             anio.cast("int").alias("anio"),
             F.col("filas").cast("bigint"), F.col("distintas").cast("bigint")))
     return _union(parts)

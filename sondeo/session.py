@@ -10,7 +10,6 @@ disk is the only storage there is.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -52,7 +51,6 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage for this job")
     root = tempfile.mkdtemp(prefix="sondeo-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -63,7 +61,7 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     The same source always maps to the same warehouse, so a rerun after a
     stop finds and replaces what an earlier run left.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/sondeo-warehouse/{tag}"
 
 

@@ -3,14 +3,20 @@
 Survey tables are partitioned by wave and written with dynamic partition
 overwrite, so a load replaces exactly the waves it carries and leaves the
 others alone; a rerun of the same load gives the same files. Spark's
-commit protocol publishes a job's output only when the job commits, so a
-stop mid-write leaves the previous table readable and the next run
-replaces it.
+commit protocol publishes a job's output only when the job commits. A stop
+in the middle of an overwrite may leave a wave or table empty; the next run
+of the same load replaces it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+NO_WAVE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_by_wave(df: DataFrame, path: str, wave_col: str = "anio") -> None:
@@ -22,8 +28,8 @@ def write_by_wave(df: DataFrame, path: str, wave_col: str = "anio") -> None:
 def write_waves(df: DataFrame, path: str, waves, wave_col: str = "anio") -> None:
     """Replace exactly the given wave partitions, also when a wave's new content is empty."""
     for w in waves:
-        part = df.where(df[wave_col] == w).drop(wave_col)
-        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{wave_col}={w}")
+        part = df.where(df[wave_col].eqNullSafe(w)).drop(wave_col)
+        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{wave_col}={NO_WAVE if w is None else w}")
 
 
 def write_whole(df: DataFrame, path: str) -> None:
@@ -31,9 +37,9 @@ def write_whole(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A stored table with its columns back in declared order (partition columns move last on disk)."""
-    return spark.read.parquet(path).select(*columns)
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table in its declared layout, also when it holds no row and so no file."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +49,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stage`` for results that are needed only inside the block; the folder goes with it."""
+    from sondeo.session import fresh_folder
+
+    spark, path = df.sparkSession, fresh_folder(df.sparkSession, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder below the shared root and read it back.
 

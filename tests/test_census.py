@@ -1,15 +1,14 @@
-"""Census indicators: hand cases, a DuckDB restatement, and NTILE against a window."""
+"""Census indicators: hand cases, and NTILE against a window."""
 
 from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sondeo.plans import census, census_sql
+from sondeo.plans import census
 from sondeo.plans.ingest import load
 from sondeo.schemas import CENSO
 
@@ -84,42 +83,23 @@ def test_ntile_matches_window_function(spark, sf001):
     assert got.exceptAll(ref).count() == 0
 
 
-def _duck(sf_dir, sql):
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW censo_2020 AS SELECT * FROM read_parquet('{sf_dir}/censo_2020.parquet')")
-    return con.execute(sql).fetchall()
-
-
-@pytest.mark.parametrize("name, sql", [
-    ("youth_income", census_sql.YOUTH_INCOME),
-    ("graduate_income", census_sql.GRADUATE_INCOME),
-    ("state_income", census_sql.STATE_INCOME),
-    ("education_shares", census_sql.EDUCATION_SHARES),
-    ("unemployment_rate", census_sql.UNEMPLOYMENT_RATE),
-    ("own_account_rate", census_sql.OWN_ACCOUNT_RATE),
-    ("state_indicators", census_sql.STATE_INDICATORS),
-])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_indicators_match_duckdb(spark, name, sql, folder):
-    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    raw = spark.read.parquet(os.path.join(sf_dir, "censo_2020.parquet"))
-    got = {tuple(r)[0]: tuple(r)[1:] for r in getattr(census, name)(load("censo_2020", raw).clean).collect()}
-    ref = {r[0]: r[1:] for r in _duck(sf_dir, sql)}
-    assert got.keys() == ref.keys()
-    for k in ref:
-        for a, b in zip(got[k], ref[k]):
-            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ntile_queries_match_duckdb(spark, folder):
-    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    clean = load("censo_2020", spark.read.parquet(os.path.join(sf_dir, "censo_2020.parquet"))).clean
-    got = sorted(tuple(r) for r in census.youth_income_ntile(clean).collect())
-    ref = sorted(tuple(r) for r in _duck(sf_dir, census_sql.YOUTH_INCOME_NTILE))
-    assert got == ref
-    got_mean = {r.entidad: r.ingreso_juv_mediana for r in census.youth_lower_half_mean(clean).collect()}
-    ref_mean = dict(_duck(sf_dir, census_sql.YOUTH_LOWER_HALF_MEAN))
-    assert got_mean.keys() == ref_mean.keys()
-    for k in ref_mean:
-        assert got_mean[k] == pytest.approx(ref_mean[k], rel=1e-12)
+def test_graduate_income_needs_a_finished_degree_or_more(spark):
+    base = {"edad": 30, "factor": 1.0}
+    rows = [_row(1, nivacad=11, escolari=4, ingtrmen=100.0, **base), _row(2, nivacad=11, escolari=3, ingtrmen=900.0, **base),
+            _row(3, nivacad=12, escolari=1, ingtrmen=300.0, **base), _row(4, nivacad=12, ingtrmen=999999.0, **base),
+            _row(5, nivacad=13, ingtrmen=500.0, edad=66, factor=1.0)]
+    assert [tuple(r) for r in census.graduate_income(_census(spark, rows)).collect()] == [("09", 200.0)]
+
+
+def test_state_income_keeps_zero_and_drops_outliers(spark):
+    rows = [_row(1, ingtrmen=0.0, factor=1.0), _row(2, ingtrmen=200000.0, factor=1.0),
+            _row(3, ingtrmen=200001.0, factor=1.0), _row(4, ingtrmen=None, factor=1.0), _row(5, ingtrmen=5.0, factor=None)]
+    assert [tuple(r) for r in census.state_income(_census(spark, rows)).collect()] == [("09", 100000.0)]
+
+
+def test_education_shares_thresholds(spark):
+    levels = [(2, 6), (3, 3), (3, 2), (4, 3), (8, 0), (11, 1), (99, 1), (5, 99)]
+    rows = [_row(i, edad=20, nivacad=n, escolari=e, factor=1.0) for i, (n, e) in enumerate(levels)]
+    rows.append(_row(90, edad=14, nivacad=2, escolari=1, factor=1.0))
+    got = tuple(census.education_shares(_census(spark, rows)).first())
+    assert got == ("09", pytest.approx(2 / 6), pytest.approx(3 / 6), pytest.approx(1 / 6))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sondeo.plans import load as stored
+from sondeo.schemas import VIVIENDAS
 from sondeo.sources.tables import RawTables
 
 
@@ -43,3 +45,42 @@ def test_bucket_rewrite_empties_touched_buckets(spark):
     second = spark.createDataFrame([(2, "c")], "cubeta int, v string")
     rewrite_buckets(second, path, [1, 2])
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("cubeta", "v").collect()) == [(2, "c")]
+
+
+def _dwellings(spark, rows):
+    full = [tuple(r.get(f.name) for f in VIVIENDAS.fields) for r in rows]
+    return spark.createDataFrame(full, VIVIENDAS)
+
+
+def _dwelling(i, wave, factor=1.0):
+    return {"folioviv": f"{i:010d}", "anio": wave, "ubica_geo": "09001", "entidad": "09", "tam_loc": "1",
+            "est_dis": "1", "upm": "1", "factor": factor}
+
+
+def test_delivery_without_rejects_replaces_old_quarantine(spark):
+    wh = stored.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    conflict = [_dwelling(1, 2018, 1.0), _dwelling(1, 2018, 2.0), _dwelling(2, 2018), _dwelling(3, 2030)]
+    assert stored.load_all({"viviendas": _dwellings(spark, conflict)}, wh, tables=("viviendas",)) == {}
+    assert wh.quarantine("viviendas").count() == 2
+    assert {r.anio for r in wh.clean("viviendas").select("anio").collect()} == {2018, 2030}
+    corrected = {"viviendas": _dwellings(spark, [_dwelling(1, 2018), _dwelling(2, 2018)])}
+    assert stored.load_all(corrected, wh, tables=("viviendas",)) == {}
+    report = {r.anio: (r.leidas, r.cargadas, r.rechazadas) for r in stored.load_report(corrected, wh, ("viviendas",)).collect()}
+    assert report == {2018: (2, 2, 0)}
+    assert wh.clean("viviendas").where("anio = 2030").count() == 1
+
+
+def test_failed_parent_stops_children_and_refresh(spark, sf0001):
+    whole = RawTables(spark, sf0001)
+    raw = {t: whole[t] for t in stored.LOAD_ORDER if t != "hogares"}
+    wh = stored.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    errors = stored.load_all(raw, wh, tables=("viviendas", "hogares", "poblacion"))
+    assert set(errors) == {"hogares", "poblacion"}
+    with pytest.raises(RuntimeError):
+        stored.full_refresh(raw, wh)
+
+
+def test_census_without_a_required_column_is_refused(spark, sf0001):
+    wh = stored.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    raw = {"censo_2020": RawTables(spark, sf0001)["censo_2020"].drop("ingtrmen")}
+    assert "ingtrmen" in stored.load_all(raw, wh, tables=("censo_2020",))["censo_2020"]
