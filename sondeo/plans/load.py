@@ -81,14 +81,14 @@ def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFram
         outputs = ((rows.where(F.col("motivo").isNull()).drop("motivo"), wh.clean_path(name)),
                    (rows.where(F.col("motivo").isNotNull()), wh.quarantine_path(name)))
         if spec.wave and waves is None:
-            waves = tuple(r[0] for r in raw.select(F.col("anio").cast("int")).distinct().collect())
-            if None not in waves:
-                waves += (None,)
+            waves = {r[0] for r in raw.select(F.col("anio").cast("int")).distinct().collect()} | {None}
         for df, path in outputs:
-            if spec.wave:
-                sinks.write_waves(df, path, waves)
-            else:
+            if not spec.wave:
                 sinks.write_whole(df, path)
+                continue
+            sinks.write_by_wave(df, path)
+            stale = set(waves) - {r[0] for r in df.select("anio").distinct().collect()}
+            sinks.write_waves(df, path, [w for w in stale if sinks.exists(wh.spark, sinks.wave_path(path, w))])
 
 
 def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,

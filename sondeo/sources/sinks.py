@@ -25,11 +25,15 @@ def write_by_wave(df: DataFrame, path: str, wave_col: str = "anio") -> None:
      .partitionBy(wave_col).parquet(path))
 
 
+def wave_path(path: str, wave, wave_col: str = "anio") -> str:
+    return f"{path.rstrip('/')}/{wave_col}={NO_WAVE if wave is None else wave}"
+
+
 def write_waves(df: DataFrame, path: str, waves, wave_col: str = "anio") -> None:
     """Replace exactly the given wave partitions, also when a wave's new content is empty."""
     for w in waves:
         part = df.where(df[wave_col].eqNullSafe(w)).drop(wave_col)
-        part.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{wave_col}={NO_WAVE if w is None else w}")
+        part.write.mode("overwrite").parquet(wave_path(path, w, wave_col))
 
 
 def write_whole(df: DataFrame, path: str) -> None:
@@ -57,7 +61,7 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     spark, path = df.sparkSession, fresh_folder(df.sparkSession, label)
     try:
         df.write.parquet(path)
-        yield spark.read.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
@@ -76,4 +80,4 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
