@@ -38,8 +38,9 @@ class Unit:
     core: int
 
 
+#: Keys are long enough that texts hardly share one by chance: each chance match opens runs in vain.
 FIFTY_WORDS = Unit(words=True, length=50, core=10)
-TWO_HUNDRED_BYTES = Unit(words=False, length=200, core=24)
+TWO_HUNDRED_BYTES = Unit(words=False, length=200, core=64)
 
 
 def _symbols(column: pa.Array, unit: Unit) -> tuple[np.ndarray, np.ndarray]:
