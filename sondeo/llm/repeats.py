@@ -141,11 +141,11 @@ def repeated_windows(docs: DataFrame, unit: Unit) -> DataFrame:
     return alike.unionByName(opened)
 
 
-def _covered(spans, n: int, length: int) -> np.ndarray:
-    change = np.zeros(n + 1, np.int64)
-    for span in spans or ():
-        change[span["start"]] += 1
-        change[span["start"] + span["n"] - 1 + length] -= 1
+def _covered(spans: pa.StructArray | None, n: int, length: int) -> np.ndarray:
+    if spans is None:
+        return np.zeros(n, bool)
+    start, windows = spans.field("start").to_numpy(), spans.field("n").to_numpy()
+    change = np.bincount(start, minlength=n + 1) - np.bincount(start + windows - 1 + length, minlength=n + 1)
     return np.cumsum(change)[:n] > 0
 
 
@@ -158,7 +158,7 @@ def _without(unit: Unit) -> Callable:
             spans = batch.column("spans")
             sizes, removed, pieces_out, kept = np.diff(cuts), [], [], []
             for i, n in enumerate(sizes):
-                gone = _covered(spans[i].as_py(), n, unit.length)
+                gone = _covered(spans[i].values, n, unit.length)
                 removed.append(int(gone.sum()))
                 pieces_out.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
                 if unit.words:
@@ -171,6 +171,13 @@ def _without(unit: Unit) -> Callable:
     return remove
 
 
+def without_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
+    """Texts (doc_id, text, row) without what the windows of ``spans`` (row, start, n) cover."""
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    return docs.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+        _without(unit), "doc_id long, n long, n_removed long, n_spans long, kept binary")
+
+
 def remove_repeats(docs: DataFrame, unit: Unit, keep_first: bool) -> DataFrame:
     """(doc_id, n, n_removed, n_spans, kept): texts without their repeated passages.
 
@@ -184,9 +191,7 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep_first: bool) -> DataFrame:
     repeats = repeated_windows(docs, unit)
     if keep_first:
         repeats = repeats.where("first < doc_id OR (doc_id IS NULL AND first IS NOT NULL)")
-    spans = repeats.groupBy("row").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    return docs.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
-        _without(unit), "doc_id long, n long, n_removed long, n_spans long, kept binary")
+    return without_spans(docs, repeats, unit)
 
 
 def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,10 +199,3 @@ def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return remove_repeats(docs, FIFTY_WORDS, keep_first=True).select(
         "doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
-
-
-def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without any string of 200 bytes or more that occurs elsewhere."""
-    docs = read_table(spark, tables_dir, "documents")
-    return remove_repeats(docs, TWO_HUNDRED_BYTES, keep_first=False).select(
-        "doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
