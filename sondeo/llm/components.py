@@ -14,25 +14,28 @@ def _linked_to_least(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "node").select("node", "other", "least")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other, which itself hangs on none."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("other").alias("id"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    return ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("low")).where("ups > 1 OR (ups = 1 AND low = 0)").isEmpty()
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """(id, root) for every node of ``links``; root is the smallest id of its component.
 
-    Alternates two steps until nothing changes: link all larger neighbours of
-    a node to its least neighbour, then do so with the smaller ones. Long
-    chains shrink by half or more each time, and no step multiplies the links.
+    Alternates two steps until each component is a star: link all larger
+    neighbours of a node to its least neighbour, then do so with the smaller
+    ones. Long chains shrink by half or more each time, and no step multiplies
+    the links.
     """
     edges = stage(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where("node != other").distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         edges = (_linked_to_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
                  .where("node != other").distinct())
         spread = _linked_to_least(edges)
         edges = stage(spread.select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other"))
                       .where("node != other").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
-    rooted = edges.groupBy("node").agg(F.min("other").alias("root")).withColumnRenamed("node", "id")
-    return rooted.unionByName(edges.select(F.col("other").alias("id"), F.col("other").alias("root")).distinct())
+    return edges.select(F.col("node").alias("id"), F.col("other").alias("root")).unionByName(
+        edges.select(F.col("other").alias("id"), F.col("other").alias("root")).distinct())
