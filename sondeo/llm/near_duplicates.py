@@ -106,13 +106,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shingle occurrence as four bytes, so that multisets compare as sets."""
+    """Each shingle occurrence as four bytes, sorted, so that multisets compare as sets."""
     for batch in pieces(batches):
         text, shingle, count = _shingles(batch.column("text"))
         turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         codes = (mixed(np.repeat(shingle, count), 0) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype("<u4")
-        cuts = 4 * np.concatenate([[0], np.cumsum(np.bincount(text, count, batch.num_rows).astype(np.int64))])
-        data = codes.tobytes()
+        codes = np.unique((np.repeat(text, count).astype(np.uint64) << np.uint64(32)) | codes)
+        cuts = 4 * np.searchsorted(codes >> np.uint64(32), np.arange(batch.num_rows + 1, dtype=np.uint64))
+        data = codes.astype("<u4").tobytes()
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
                                           "members": pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
@@ -121,14 +122,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for a, b in zip(batch.column("one"), batch.column("two")):
-            x, y = (np.unique(np.frombuffer(v.as_buffer(), "<u4")) for v in (a, b))
+            x, y = (np.frombuffer(v.as_buffer(), "<u4") for v in (a, b))
             if min(len(x), len(y)) < 0.5 * max(len(x), len(y)):
                 found.append(0.0)
                 continue
             both = len(np.intersect1d(x, y, assume_unique=True))
             found.append(both / (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("doc_id"), pa.array(found, pa.float64())],
-                                         names=["pivot", "doc_id", "similarity"])
+        ends = ["a", "b", "a_root", "b_root"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, ends), pa.array(found, pa.float64())], names=[*ends, "similarity"])
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -136,8 +137,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Documents with the same shingles are one before any search. In each band
     bucket one document, the pivot, is compared with the others, so a bucket
-    of n documents costs n comparisons. While buckets hold documents of several
-    classes, new pivots are chosen, until a round finds no further link.
+    of n documents costs n comparisons. Where buckets still hold several
+    classes, each later round draws a pivot from another one, until a round
+    finds no further link.
     Texts without a word and rows without an id are alone.
     """
     docs = docs.select("doc_id", "text")
@@ -145,39 +147,40 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     named = signed.where("same IS NOT NULL AND doc_id IS NOT NULL")
     firsts = named.groupBy("same").agg(F.min("doc_id").alias("first"))
     leaders = named.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    buckets = leaders.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
     crowded = stage(buckets.join(shared, "bucket").withColumn("root", F.col("doc_id")), "buckets")
     members = stage(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
                     .mapInArrow(_members, "doc_id long, members binary"), "members")
 
-    links, tested, turn = None, None, 0
+    tested, turn = None, 0
     while True:
-        order = F.struct((F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.col("doc_id")).alias("rank"), "doc_id", "root")
-        pivots = (crowded.groupBy("bucket").agg(F.min(order).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
+        rank = F.struct(F.xxhash64("root", "bucket", F.lit(turn)), F.xxhash64("doc_id", F.lit(turn))) if turn else F.col("doc_id")
+        pivots = (crowded.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "root")).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
                   .where("low < high").select("bucket", F.col("p.doc_id").alias("pivot"), F.col("p.root").alias("pivot_root")))
-        pairs = crowded.join(pivots, "bucket").where("root != pivot_root").select("pivot", "doc_id").distinct()
+        met = crowded.join(pivots, "bucket").where("root != pivot_root")
+        ends = F.array_sort(F.array(F.struct(F.col("pivot").alias("id"), F.col("pivot_root").alias("root")), F.struct(F.col("doc_id").alias("id"), "root")))
+        pairs = met.select(ends.alias("e")).selectExpr("e[0].id AS a", "e[1].id AS b", "e[0].root AS a_root", "e[1].root AS b_root", "false AS done")
         if tested is not None:
-            pairs = pairs.join(tested, ["pivot", "doc_id"], "left_anti")
+            pairs = pairs.unionByName(tested)
+        pairs = pairs.groupBy("a", "b").agg(F.max("a_root").alias("a_root"), F.max("b_root").alias("b_root"), F.max("done").alias("done")).where("NOT done").drop("done")
         pairs = stage(pairs, "pairs")  # later rounds have few, and their size then decides how they are joined
         compared = stage(
-            pairs.join(members.select(F.col("doc_id").alias("pivot"), F.col("members").alias("one")), "pivot")
-            .join(members.select("doc_id", F.col("members").alias("two")), "doc_id")
-            .mapInArrow(_compare, "pivot long, doc_id long, similarity double"), "compared")
-        new = compared.where(F.col("similarity") >= least).select("pivot", "doc_id")
-        if new.isEmpty():
+            pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("one")), "a")
+            .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("two")), "b")
+            .mapInArrow(_compare, "a long, b long, a_root long, b_root long, similarity double"), "compared")
+        links = compared.where(F.col("similarity") >= least)
+        if links.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        done = compared.select("pivot", "doc_id")
+        done = compared.selectExpr("a", "b", "a_root", "b_root", "true AS done")
         tested = done if tested is None else tested.unionByName(done)
-        roots = stage(components(links, "pivot", "doc_id"), "roots")
-        crowded = stage(crowded.drop("root").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                        .withColumn("root", F.coalesce("root", "doc_id")), "buckets")
+        # Classes found so far are the nodes now, so each round searches its new links only.
+        merged = components(links, "a_root", "b_root").select(F.col("id").alias("root"), F.col("root").alias("merged"))
+        crowded = stage(crowded.join(merged, "root", "left").select("bucket", "doc_id", F.coalesce("merged", "root").alias("root")), "buckets")
         turn += 1
 
-    classes = firsts
-    if links is not None:
-        classes = firsts.join(roots.withColumnRenamed("id", "first"), "first", "left").select("same", F.coalesce("root", "first").alias("first"))
+    roots = crowded.select(F.col("doc_id").alias("first"), "root").distinct()
+    classes = firsts.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("first"))
     return (signed.select("doc_id", "same").join(classes, "same", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("class_id")))
 
