@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sondeo.plans import (
     analytic,
     census,
+    comparison,
     descriptive,
     households,
     income,
@@ -189,6 +190,25 @@ def attendance_rate_by_state_wave(spark: SparkSession, tables_dir: str) -> DataF
     return descriptive.attendance_rate_by_state_wave(_frame(spark, tables_dir, extra=("entidad",)))
 
 
+# Comparisons between waves -----------------------------------------------
+
+def wave_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes in use per coded answer and wave, to find codes that only one wave has."""
+    return comparison.wave_codebook(clean_tables(spark, tables_dir))
+
+
+def non_attendance_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why young people do not attend school, per model cohort."""
+    c = clean_tables(spark, tables_dir)
+    return comparison.non_attendance_reasons(c["poblacion"], c["hogares"])
+
+
+def attendance_change_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in youth attendance per region with survey-design errors."""
+    c = clean_tables(spark, tables_dir)
+    return comparison.attendance_change(c["poblacion"], households.household_profile(c["hogares"], c["viviendas"], c["gastos_hogar"]))
+
+
 # Cohort samples ----------------------------------------------------------
 
 def cohort_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Deliveries hold the data file beside smaller CSVs (a data dictionary, code
 lists) and other files, in sub-folders, with extensions in any case. The
 file listing is a ``binaryFile`` scan that selects only ``path`` and
 ``length``, so file contents are not read; the choice is a one-row top-k.
+A folder named like a CSV file holds the parts of one CSV.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 def largest_csv(spark: SparkSession, folder: str) -> str | None:
     """Path of the CSV with the most bytes; on equal size the smallest path. None if none."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.[cC][sS][vV]").load(folder).select("path", "length"))
+             .option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
+             .groupBy(F.regexp_extract("path", r"(?i)^(.*?\.csv)(?=/|$)", 1).alias("path")).agg(F.sum("length").alias("length")))
     top = files.orderBy(F.desc("length"), F.asc("path")).limit(1).collect()
     if not top:
         msg = f"no CSV file found below {folder}"

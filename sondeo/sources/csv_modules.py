@@ -10,6 +10,7 @@ kept, absent ones as NULL. Values stay text; the loaders parse them.
 from __future__ import annotations
 
 import logging
+import re
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,18 @@ def read_module(spark: SparkSession, folder: str, module: str, year: int,
     return conform(df, schema).withColumn("anio", F.lit(year).cast("int"))
 
 
+def module_years(spark: SparkSession, folder: str, modules) -> dict[str, set[int]]:
+    """The years for which each module has a ``{module}_{year}.csv`` in the folder."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    years: dict[str, set[int]] = {m: set() for m in modules}
+    for status in found:
+        name = re.fullmatch(r"(.+)_(\d{4})\.csv", status.getPath().getName())
+        if name and name[1] in years:
+            years[name[1]].add(int(name[2]))
+    return years
+
+
 def scan_module(spark: SparkSession, folder: str, module: str, years, schema: StructType) -> DataFrame:
     """All waves of one module stacked by column name; missing files are skipped."""
     parts = [p for p in (read_module(spark, folder, module, y, schema) for y in years) if p is not None]
