@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, also with changed numbers, names or units.
 
 Words become templates: numbers, capitalised words and units turn into typed
-placeholders, other words stay. Windows of five template words are hashed
+placeholders, other words stay. As capitals may have changed too, all words
+have a second template made from their lower-case form. Windows of five template words are hashed
 and joined with those of the benchmark. Matches count only where the
 placeholders are filled consistently: a value of the item must stand for one
 value throughout an aligned stretch of the document. All steps are DataFrame operations.
@@ -46,25 +47,37 @@ def _slot(word: Column) -> Column:
 def _with_windows(df: DataFrame) -> DataFrame:
     """Adds ``windows``: a hash for each five template words, in order; from column ``words``.
 
+    The hashes of the lower-case templates follow in the same order, null
+    where they are the same; ``_window_at`` tells the place of either.
     Explode it with an outer generator: for others Spark derives a filter on
     the array and computes all of it again for each element.
 
     A text shorter than a window has one window of all its words. Windows of
     placeholders alone say nothing and are null.
     """
-    df = df.withColumn("templates", F.transform("words", lambda w: F.xxhash64(F.coalesce(_slot(w), w))))
     slots = F.array(*(F.xxhash64(F.lit(s)) for s in ("<number>", "<name>", "<unit>")))
-    several = F.transform(F.sequence(F.lit(0), F.size("templates") - WINDOW), lambda i: F.xxhash64(
-        *(F.get("templates", i + k) for k in range(WINDOW))))
-    single = F.when(F.size(F.array_except("templates", slots)) > 0, F.xxhash64("templates"))
-    return df.withColumn("windows", F.when(F.size("templates") >= WINDOW, several)
-                         .when(F.size("templates") > 0, F.array(single)).otherwise(F.array().cast("array<bigint>"))).drop("templates")
+
+    def windows(templates: str) -> Column:
+        several = F.transform(F.sequence(F.lit(0), F.size(templates) - WINDOW), lambda i: F.xxhash64(
+            *(F.get(templates, i + k) for k in range(WINDOW))))
+        single = F.when(F.size(F.array_except(templates, slots)) > 0, F.xxhash64(templates))
+        return (F.when(F.size(templates) >= WINDOW, several)
+                .when(F.size(templates) > 0, F.array(single)).otherwise(F.array().cast("array<bigint>")))
+
+    df = df.withColumn("templates", F.transform("words", lambda w: F.xxhash64(F.coalesce(_slot(w), w))))
+    df = df.withColumn("lower_templates", F.transform(F.transform("words", F.lower), lambda w: F.xxhash64(F.coalesce(_slot(w), w))))
+    df = df.withColumn("typed", windows("templates")).withColumn("lower", windows("lower_templates"))
+    return df.withColumn("windows", F.concat("typed", F.zip_with("lower", "typed", F.nullif))).drop("templates", "lower_templates", "typed", "lower")
+
+
+def _window_at(at: str, n_words: str) -> Column:
+    """Place of the window that stands at ``at`` in ``windows``."""
+    return F.col(at) % F.greatest(F.col(n_words) - (WINDOW - 1), F.lit(1))
 
 
-def _all_slots() -> Column:
-    """True where a window of the item has only placeholders."""
-    part = F.slice("words", F.col("item_at") + 1, WINDOW)
-    return F.forall(part, lambda w: _slot(w).isNotNull())
+def _all_slots(words: Column) -> Column:
+    """True where words are only placeholders."""
+    return F.forall(words, lambda w: _slot(w).isNotNull())
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
@@ -75,14 +88,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     search, those with matches again to compare their placeholders.
     """
     items = stage(benchmark.where("item_id IS NOT NULL").select("item_id", F.filter(words(), lambda w: w != "").alias("words")).distinct()
-                  .transform(_with_windows).select("item_id", "words", F.posexplode_outer("windows").alias("item_at", "window"))
-                  .where(~_all_slots()).select("item_id", "item_at", "window", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words")), "items")
+                  .transform(_with_windows).select("item_id", "words", F.size("words").alias("n"), F.posexplode_outer("windows").alias("at", "window"))
+                  .withColumn("item_at", _window_at("at", "n")).withColumn("item_words", F.slice("words", F.col("item_at") + 1, WINDOW))
+                  # Windows of placeholders alone count only for items that have no others, and then as lower-case words.
+                  .where(~_all_slots(F.col("item_words")) | (
+                      _all_slots(F.col("words")) & (F.col("at") != F.col("item_at")) & ~_all_slots(F.transform("item_words", F.lower))))
+                  .where("window IS NOT NULL").select("item_id", "item_at", "window", "item_words"), "items")
     keys = items.select("item_id", "item_at", "window")
     if items.count() <= BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
     found = (docs.where("doc_id IS NOT NULL").select("doc_id", words().alias("words")).transform(_with_windows)
-             .drop("words").select("doc_id", F.posexplode_outer("windows").alias("doc_at", "window"))
-             .join(keys, "window").select("doc_id", "item_id", "doc_at", "item_at"))
+             .select("doc_id", F.size("words").alias("n"), F.posexplode_outer("windows").alias("at", "window"))
+             .join(keys, "window").select("doc_id", "item_id", _window_at("at", "n").alias("doc_at"), "item_at"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     enough = F.col("matched") >= least * F.col("item_windows")
     pairs = stage(found.groupBy("doc_id", "item_id").agg(
@@ -95,10 +112,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
               .select("doc_id", "item_id", "item_windows", F.explode(F.transform("places", lambda p: F.struct(
                   (p["doc_at"] - p["item_at"]).alias("shift"), p["item_at"].alias("item_at"),
                   F.slice("words", p["doc_at"] + 1, WINDOW).alias("doc_words")))).alias("p"))
-              .select("doc_id", "item_id", "item_windows", "p.*").join(items.drop("window"), ["item_id", "item_at"]))
+              .select("doc_id", "item_id", "item_windows", "p.*").join(items.drop("window").distinct(), ["item_id", "item_at"]))
     fills = F.filter(F.arrays_zip("item_words", "doc_words"), lambda z: _slot(z["item_words"]).isNotNull())
     clashes = (placed.select("doc_id", "item_id", "shift", F.explode(fills).alias("z"))
-               .groupBy("doc_id", "item_id", "shift", "z.item_words").agg(F.countDistinct("z.doc_words").alias("fills"))
+               .groupBy("doc_id", "item_id", "shift", "z.item_words").agg(F.countDistinct(F.lower("z.doc_words")).alias("fills"))
                .where("fills > 1").select("doc_id", "item_id", "shift").distinct())
     return (placed.join(clashes, ["doc_id", "item_id", "shift"], "left_anti")
             .groupBy("doc_id", "item_id", "item_windows").agg(F.countDistinct("item_at").alias("matched"))
