@@ -3,9 +3,10 @@
 Words become templates: numbers, capitalised words and units turn into typed
 placeholders, other words stay. As capitals may have changed too, all words
 have a second template made from their lower-case form. Windows of five template words are hashed
-and joined with those of the benchmark. Matches count only where the
-placeholders are filled consistently: a value of the item must stand for one
-value throughout an aligned stretch of the document. All steps are DataFrame operations.
+and joined with those of the benchmark. A changed window counts only where its
+placeholders are filled consistently: a value of the item must stand for the
+value that it mostly stands for in an aligned stretch of the document. Windows
+that are the same word for word always count. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -113,11 +114,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
                   (p["doc_at"] - p["item_at"]).alias("shift"), p["item_at"].alias("item_at"),
                   F.slice("words", p["doc_at"] + 1, WINDOW).alias("doc_words")))).alias("p"))
               .select("doc_id", "item_id", "item_windows", "p.*").join(items.drop("window").distinct(), ["item_id", "item_at"]))
-    fills = F.filter(F.arrays_zip("item_words", "doc_words"), lambda z: _slot(z["item_words"]).isNotNull())
-    clashes = (placed.select("doc_id", "item_id", "shift", F.explode(fills).alias("z"))
-               .groupBy("doc_id", "item_id", "shift", "z.item_words").agg(F.countDistinct(F.lower("z.doc_words")).alias("fills"))
-               .where("fills > 1").select("doc_id", "item_id", "shift").distinct())
-    return (placed.join(clashes, ["doc_id", "item_id", "shift"], "left_anti")
+    fills = F.filter(F.transform(F.arrays_zip("item_words", "doc_words"), lambda z, i: F.struct(
+        (F.col("item_at") + i).alias("place"), z["item_words"].alias("word"), F.lower(z["doc_words"]).alias("fill"))), lambda z: _slot(z["word"]).isNotNull())
+    stretch = ["doc_id", "item_id", "shift"]
+    same = F.transform("item_words", F.lower) == F.transform("doc_words", F.lower)
+    filled = placed.select(*stretch, "item_at", same.alias("same"), F.explode(fills).alias("z")).select(*stretch, "item_at", "same", "z.*")
+    # Of fillings that are equally frequent, the item's own word goes first.
+    usual = (filled.groupBy(*stretch, "word", "fill").agg(F.countDistinct("place").alias("n"))
+             .groupBy(*stretch, "word").agg(F.count("*").alias("fills"), F.max(F.struct("n", F.col("fill") == F.lower("word"), "fill")).alias("most"))
+             .where("fills > 1").select(*stretch, "word", F.col("most.fill").alias("usual")))
+    clashes = filled.where("NOT same").join(usual, [*stretch, "word"]).where("fill != usual").select(*stretch, "item_at").distinct()
+    return (placed.join(clashes, [*stretch, "item_at"], "left_anti")
             .groupBy("doc_id", "item_id", "item_windows").agg(F.countDistinct("item_at").alias("matched"))
             .where(enough).select("doc_id", "item_id", (F.col("matched") / F.col("item_windows")).alias("share")))
 
