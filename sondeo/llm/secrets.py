@@ -23,6 +23,8 @@ KINDS = ("assign", "access", "hex", "random")
 #: Writing repeats its characters: two letters of a text agree with this probability,
 #: three with the next.
 TEXT_PAIRS, TEXT_TRIPLES = 0.066, 0.0054
+#: Of the letters of a text so many are a to f; among these, two and three agree with the next.
+HEX_LETTERS, HEX_PAIRS, HEX_TRIPLES = 0.317, 0.261, 0.0852
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,7 +71,9 @@ def _tested(span: Column) -> Column:
     The alphabet is inferred from the characters that occur. p_text: how
     likely writing of this length is to spread over the alphabet so evenly
     (chi-squared statistic against its mean and spread under writing);
-    longer tokens reach smaller values. p_random: the smaller p-value,
+    longer tokens reach smaller values. Random hexadecimal
+    digits agree about as often as the letters of writing, so for them it is how
+    likely these letters are to stay within a to f and to spread so evenly there. p_random: the smaller p-value,
     doubled, of the runs test (characters above and below the middle of the
     alphabet) and of the lag-one serial correlation under randomness.
     """
@@ -79,20 +83,29 @@ def _tested(span: Column) -> Column:
     alphabet = F.when(hexadecimal, F.lit("0123456789abcdef")).otherwise(
         F.concat(*(F.when(value.rlike(p), F.lit(a)).otherwise(F.lit("")) for a, p in classes)))
     folded = F.when(hexadecimal, F.lower(value)).otherwise(value)
-    made = F.struct(span["start"].alias("start"), span["end"].alias("end"), folded.alias("value"), alphabet.alias("alphabet"))
+    made = F.struct(span["start"].alias("start"), span["end"].alias("end"), folded.alias("value"), alphabet.alias("alphabet"),
+                    hexadecimal.alias("hexadecimal"))
 
     def scored(t: Column) -> Column:
         n, a = F.length(t["value"]).cast("double"), F.length(t["alphabet"]).cast("double")
         places = F.transform(F.split(t["value"], ""), lambda c: F.instr(t["alphabet"], c).cast("double"))
         pairs = F.aggregate(F.split(t["alphabet"], ""), F.lit(0.0),
                             lambda s, c: s + F.pow(n - F.length(F.replace(t["value"], c, F.lit(""))), F.lit(2)))
-        return F.struct(t["start"].alias("start"), t["end"].alias("end"), n.alias("n"), a.alias("a"), pairs.alias("pairs"), places.alias("x"))
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), n.alias("n"), a.alias("a"), pairs.alias("pairs"), places.alias("x"),
+                        t["hexadecimal"].alias("hexadecimal"))
 
     def judged(t: Column) -> Column:
         n, a, x = t["n"], t["a"], t["x"]
         chi = a / n * t["pairs"] - n
-        text_mean = a * (1 + (n - 1) * TEXT_PAIRS) - n
-        text_sd = a * F.sqrt(2 * TEXT_PAIRS ** 2 + 4 * n * (TEXT_TRIPLES - TEXT_PAIRS ** 2))
+
+        def evenness(two: float, three: float) -> Column:
+            mean = a * (1 + (n - 1) * two) - n
+            sd = a * F.sqrt(2 * two ** 2 + 4 * n * (three - two ** 2))
+            return _normal_cdf((chi - mean) / sd)
+
+        letters = F.size(F.filter(x, lambda place: place > len(DIGITS)))
+        p_text = F.when(t["hexadecimal"], F.pow(F.lit(HEX_LETTERS), letters) * evenness(HEX_PAIRS, HEX_TRIPLES)).otherwise(
+            evenness(TEXT_PAIRS, TEXT_TRIPLES))
         middle = (a + 1) / 2
         steps = F.zip_with(F.slice(x, 2, F.size(x)), F.slice(x, 1, F.size(x) - 1), lambda q, p: F.struct(q.alias("q"), p.alias("p")))
         turns = F.aggregate(steps, F.lit(0.0), lambda s, d: s + ((d["q"] > middle) != (d["p"] > middle)).cast("double"))
@@ -101,7 +114,7 @@ def _tested(span: Column) -> Column:
         runs_z = (turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial_z = covariance / (variance * F.sqrt(n - 1))
         return F.struct(t["start"].alias("start"), t["end"].alias("end"), n.alias("n"),
-                        _normal_cdf((chi - text_mean) / text_sd).alias("p_text"),
+                        p_text.alias("p_text"),
                         F.least(F.lit(1.0), 2 * F.least(_two_sided(runs_z), _two_sided(serial_z))).alias("p_random"))
 
     return F.transform(F.transform(F.array(made), scored), judged)[0]
