@@ -27,7 +27,7 @@ from sondeo.plans import (
     validation,
 )
 from sondeo.plans.ingest import CleanSurvey
-from sondeo.schemas import SPECS
+from sondeo.schemas import PK, SPECS
 from sondeo.session import warehouse_for
 from sondeo.sources import sinks
 from sondeo.sources.sinks import stage
@@ -212,7 +212,8 @@ def attendance_change_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cohort samples ----------------------------------------------------------
 
 def cohort_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.cohort_quantiles(_frame(spark, tables_dir))
+    keys = [c for c in PK if c not in sampling.COHORT]
+    return sampling.cohort_quantiles(sampling.cohort_rows(_frame(spark, tables_dir), *keys, sampling.INCOME, sampling.MINUTES))
 
 
 def cohort_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,34 +81,53 @@ def ntile(df: DataFrame, buckets: int, group_cols: list[str], order_cols: list[s
 
 
 def exact_quantiles(long: DataFrame, group_cols: list[str], value: str,
-                    tie_cols: list[str], qs: tuple[float, ...]) -> DataFrame:
+                    tie_cols: list[str], qs: tuple[float, ...], margin: float = 0.001) -> DataFrame:
     """Linear-interpolation quantiles per group, NULL values skipped.
 
     With the n non-NULL values sorted v0..v(n-1) and h = (n - 1) q, the
     quantile is v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
     Returns one row per group with columns ``q0, q1, ...`` in ``qs`` order.
+
+    No group is sorted. A quantile sketch proposes cuts at ``margin`` below
+    and above each q, and the rows between cuts are counted exactly. Only
+    the intervals in which a wanted position falls are ranked; an interval
+    that holds a single value, such as a value shared by many rows, is not.
+    Cuts decide how many rows are ranked, never the result. ``long`` is read
+    three times, so pass a stored table.
     """
     ties = [c for c in tie_cols if c not in group_cols and c != value]
-    vals = long.where(F.col(value).isNotNull()).select(*group_cols, value, *ties)
-    ranked = rank_within(vals, group_cols, [value, *ties])
-    n = F.col("_size")
-    picks = []
-    for i, q in enumerate(qs):
-        h = (n - 1) * F.lit(float(q))
-        lo = F.floor(h)
-        ranked = (ranked.withColumn(f"_lo{i}", lo)
-                  .withColumn(f"_hi{i}", F.least(lo + 1, n - 1))
-                  .withColumn(f"_fr{i}", h - lo))
-        picks.append(i)
-    wanted = reduce(lambda a, b: a | b,
-                    [(F.col("_rank") == F.col(f"_lo{i}")) | (F.col("_rank") == F.col(f"_hi{i}"))
-                     for i in picks])
-    aggs = []
-    for i in picks:
-        aggs += [F.max(F.when(F.col("_rank") == F.col(f"_lo{i}"), F.col(value))).alias(f"_vlo{i}"),
-                 F.max(F.when(F.col("_rank") == F.col(f"_hi{i}"), F.col(value))).alias(f"_vhi{i}"),
-                 F.max(f"_fr{i}").alias(f"_f{i}")]
-    small = ranked.where(wanted).groupBy(*group_cols).agg(*aggs)
-    return small.select(*group_cols, *[
-        (F.col(f"_vlo{i}") + F.col(f"_f{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}"))).alias(f"q{i}")
-        for i in picks])
+    rows = long.where(F.col(value).isNotNull()).select(*group_cols, value, *ties)
+    at = sorted({min(max(q + side, 0.0), 1.0) for q in qs for side in (-margin, margin)})
+    cuts = rows.groupBy(*group_cols).agg(
+        F.percentile_approx(value, F.array(*map(F.lit, at)), 10_000).alias("_cuts"), F.count(F.lit(1)).alias("_size"))
+
+    def within(df: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+        side = side.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in side.columns])
+        same = reduce(lambda a, b: a & b, [df[c].eqNullSafe(side[f"_k_{c}"]) for c in keys])
+        return df.join(side, same).drop(*[f"_k_{c}" for c in keys])
+
+    # A value equal to a cut has an interval of its own between two others.
+    steps = [(F.col(value) >= F.col("_cuts")[i]).cast("int") + (F.col(value) > F.col("_cuts")[i]).cast("int") for i in range(len(at))]
+    placed = within(rows, cuts, group_cols).withColumn("_interval", reduce(lambda a, b: a + b, steps)).drop("_cuts")
+    before = Window.partitionBy(*group_cols).orderBy("_interval")  # a few intervals per group
+    counted = (placed.groupBy(*group_cols, "_interval")
+               .agg(F.count(F.lit(1)).alias("_count"), F.min(value).alias("_least"), F.max(value).alias("_most"), F.first("_size").alias("_size"))
+               .withColumn("_from", F.sum("_count").over(before) - F.col("_count"))
+               .withColumn("_to", F.col("_from") + F.col("_count") - 1))
+
+    def covers(position: Column) -> Column:
+        return position.between(F.col("_from"), F.col("_to"))
+
+    h = [(F.col("_size") - 1) * F.lit(float(q)) for q in qs]
+    lower = [F.floor(x) for x in h]
+    upper = [F.least(x + 1, F.col("_size") - 1) for x in lower]
+    wanted = stage(counted.where(reduce(lambda a, b: a | b, map(covers, lower + upper))), "quantile-intervals")
+    inside = within(placed.drop("_size"), wanted.where("_least < _most").select(*group_cols, "_interval", "_from", F.col("_size").alias("_all")),
+                    [*group_cols, "_interval"])
+    ranked = rank_within(inside, [*group_cols, "_interval"], [value, *ties]).withColumn("_from", F.col("_from") + F.col("_rank"))
+    points = wanted.where("_least = _most").select(*group_cols, F.col("_least").alias("_value"), "_from", "_to", "_size").unionByName(
+        ranked.select(*group_cols, F.col(value).alias("_value"), "_from", F.col("_from").alias("_to"), F.col("_all").alias("_size")))
+    found = points.groupBy(*group_cols).agg(F.first("_size").alias("_size"), *[
+        F.max(F.when(covers(x), F.col("_value"))).alias(f"{name}{i}") for name, positions in (("_lo", lower), ("_hi", upper)) for i, x in enumerate(positions)])
+    return found.select(*group_cols, *[
+        (F.col(f"_lo{i}") + (h[i] - lower[i]) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}") for i in range(len(qs))])

@@ -2,8 +2,9 @@
 
 Cohorts are (wave, age band) pairs. Exact percentiles come from
 distributed ranks (``operators.ranking``), never from collecting a
-cohort's values in one place; the bounds table has one row per cohort and
-is broadcast into the trimming filter.
+cohort's values in one place, and only rows near a percentile are ranked;
+the bounds table has one row per cohort and is broadcast into the trimming
+filter.
 """
 
 from __future__ import annotations
@@ -42,13 +43,14 @@ def tag_cohort(frame: DataFrame, cohorts=presets.COHORTS) -> DataFrame:
             .where(F.col("edad_min").isNotNull()))
 
 
-def cohort_rows(frame: DataFrame) -> DataFrame:
-    """Cohort rows written once, for jobs that read them several times (bounds, then trimming)."""
-    return stage(tag_cohort(frame), "cohort-rows")
+def cohort_rows(frame: DataFrame, *columns: str) -> DataFrame:
+    """Cohort rows (or only some columns of them) written once, for jobs that read them several times."""
+    rows = tag_cohort(frame)
+    return stage(rows.select(*COHORT, *columns) if columns else rows, "cohort-rows")
 
 
 def _long(tagged: DataFrame) -> DataFrame:
-    """Income and minutes stacked as (cohort, variable, value) so one sort serves both."""
+    """Income and minutes stacked as (cohort, variable, value) so both are bracketed at once."""
     stack = F.expr(f"stack(2, 'ingreso', cast({INCOME} as double), "
                    f"'minutos', cast({MINUTES} as double)) as (variable, valor)")
     return tagged.select(*COHORT, *PK, stack)

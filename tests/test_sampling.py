@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,37 @@ def test_exact_quantiles_match_percentile(spark):
         assert got[g] == pytest.approx(ref[g], rel=1e-12)
 
 
+def test_quantiles_with_ties_outliers_and_tiny_groups(spark):
+    from sondeo.sources.sinks import stage
+
+    rnd = random.Random(4)
+    groups = {None: [rnd.gauss(0, 1) for _ in range(3000)], "one": [5.0], "two": [1.0, 3.0], "same": [2.5] * 4000,
+              "zeros": [0.0] * 2000 + [float(i) for i in range(2000)], "wide": [10.0 ** rnd.randint(-300, 300) for _ in range(2500)],
+              "empty": [None, None]}
+    rows = [(g, i, v) for g, values in groups.items() for i, v in enumerate(values)]
+    df = stage(spark.createDataFrame(rows, "g string, k int, v double").repartition(5), "quantile-test")
+    qs = (0.0, 0.01, 0.5, 0.99, 1.0)
+    got = {r.g: tuple(r)[1:] for r in exact_quantiles(df, ["g"], "v", ["k"], qs).collect()}
+    want = {}
+    for g, values in groups.items():
+        ordered = sorted(v for v in values if v is not None)
+        if ordered:
+            at = [(len(ordered) - 1) * q for q in qs]
+            want[g] = tuple(ordered[int(h)] + (h - int(h)) * (ordered[min(int(h) + 1, len(ordered) - 1)] - ordered[int(h)]) for h in at)
+    assert got == want
+
+
+def test_only_rows_near_a_quantile_are_ranked(spark, monkeypatch):
+    from sondeo.operators import ranking
+
+    ranked = []
+    plain = ranking.rank_within
+    monkeypatch.setattr(ranking, "rank_within", lambda df, *args: ranked.append(df.count()) or plain(df, *args))
+    df = spark.range(200_000).select(F.lit(1).alias("g"), "id", (F.col("id") * 7919 % 200_003).alias("v"))
+    ranking.exact_quantiles(df, ["g"], "v", ["id"], (0.01, 0.99)).collect()
+    assert 0 < ranked[0] < 2_000
+
+
 def test_ranks_are_dense_positions(spark):
     df = spark.range(1000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7 % 13).alias("v"), "id")
     ranked = rank_within(df, ["g"], ["v", "id"], partitions=7)
