@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a session and the folder of raw tables.
 
-Every job reads the raw Parquet tables of one delivery
-(``{tables_dir}/{name}.parquet``), cleans them as the loaders define, and
-returns its result as a DataFrame. Jobs whose purpose is to store tables
-write below the session's shared folder (``spark.checkpoint.dir``) and
-return what they stored.
+Every job works on the raw Parquet tables of one delivery
+(``{tables_dir}/{name}.parquet``), cleaned as the loaders define, and returns
+its result as a DataFrame. Clean tables, and the results of jobs whose purpose
+is to store them, are kept below the session's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ from sondeo.plans import (
     sampling,
     validation,
 )
-from sondeo.plans.ingest import CleanSurvey
 from sondeo.schemas import PK, SPECS
 from sondeo.session import warehouse_for
-from sondeo.sources import sinks
 from sondeo.sources.sinks import stage
 from sondeo.sources.tables import RawTables
 
@@ -37,15 +35,14 @@ from sondeo.sources.tables import RawTables
 log = logging.getLogger(__name__)
 
 
-def clean_tables(spark: SparkSession, tables_dir: str, materialize: bool = False) -> CleanSurvey:
+def clean_tables(spark: SparkSession, tables_dir: str) -> load.StoredSurvey:
     """The clean survey and census tables of a delivery folder.
 
-    Plans stay lazy by default, so a job's filters (one wave, one state)
-    reach the raw scans through the cleaning; Spark reuses the exchanges of
-    a clean table read in several places. ``materialize`` writes each clean
-    table once instead.
+    A table is cleaned and stored when a job first needs it; later jobs read it
+    as long as its files stay the same. Stored survey tables are partitioned by
+    wave, so a job on one wave reads only that wave.
     """
-    return CleanSurvey(RawTables(spark, tables_dir), materialize=materialize)
+    return load.StoredSurvey(RawTables(spark, tables_dir), warehouse(spark, tables_dir))
 
 
 def _census(spark, tables_dir) -> DataFrame:
@@ -91,10 +88,8 @@ def own_account_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the nine state indicators, store them, and return the stored table."""
-    wh = warehouse(spark, tables_dir)
-    sinks.write_whole(census.state_indicators(_census(spark, tables_dir)),
-                      wh.derived_path("state_indicators"))
-    return wh.derived("state_indicators").select(*census.STATE_INDICATOR_COLUMNS)
+    stored = warehouse(spark, tables_dir).store_derived("state_indicators", census.state_indicators(_census(spark, tables_dir)))
+    return stored.select(*census.STATE_INDICATOR_COLUMNS)
 
 
 def youth_income_ntile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +141,7 @@ def _analytic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analytic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the analytic table, overwrite the stored copy, log rows per wave, return it."""
-    wh = warehouse(spark, tables_dir)
-    sinks.write_whole(_analytic(spark, tables_dir), wh.derived_path("analytic_table"))
-    stored = wh.derived("analytic_table").select(*analytic.ANALYTIC_COLUMNS)
+    stored = warehouse(spark, tables_dir).store_derived("analytic_table", _analytic(spark, tables_dir)).select(*analytic.ANALYTIC_COLUMNS)
     counts = {r["anio"]: r["filas"] for r in analytic.rows_per_wave(stored).collect()}
     log.info("analytic table rows per wave: %s", counts)
     return stored
@@ -314,7 +307,7 @@ def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     errors = load.load_all(raw, wh, tables=tuple(reversed(chain)))
     if errors:
         raise RuntimeError(f"load of {name} failed: {errors}")
-    for r in load.load_report(raw, wh, tables=(name,)).collect():
+    for r in load.load_report(wh, tables=(name,)).collect():
         log.info("%s wave %s: read %s, loaded %s, rejected %s",
                  name, r["anio"], r["leidas"], r["cargadas"], r["rechazadas"])
     return wh.clean(spec.name)
@@ -360,7 +353,7 @@ def survey_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = tuple(t for t in load.LOAD_ORDER if t not in errors)
     if not loaded:
         raise RuntimeError(f"no table could be loaded: {errors}")
-    return load.load_report(raw, wh, tables=loaded)
+    return load.load_report(wh, tables=loaded)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

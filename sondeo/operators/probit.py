@@ -250,7 +250,6 @@ class ProbitModels:
                 "sum(_w * (_y - _mu) * (_y - _mu) / (_mu * _mu1)) AS pearson",
                 "sum(_w) AS sw", "sum(_w * _y) AS swy", "count(1) AS n",
                 "sum(_phi) AS sphi", "sum(_w * _phi) AS swphi",
-                "count(DISTINCT _cl) AS clusters",
                 "count_if(abs(_y - _mu) > 1e-10D) AS imperfect"]
         aggs += [f"sum(_pe * x[{i}]) AS pe{i}" for i in range(k)]
         aggs += [f"sum(_w * _pe * x[{i}]) AS wpe{i}" for i in range(k)]
@@ -261,12 +260,12 @@ class ProbitModels:
         scores = ", ".join(f"sum(_g * x[{i}]) AS s{i}" for i in range(k))
         outer = ", ".join(f"sum(s{i} * s{j}) AS m{i}_{j}" for i, j in _pairs(k))
         meat = {tuple(r[c] for c in self.group_cols): r for r in self._query(
-            f"SELECT {groups}, {outer} FROM (SELECT {groups}, _cl, {scores} FROM ({base}) "
+            f"SELECT {groups}, count(_cl) AS clusters, {outer} FROM (SELECT {groups}, _cl, {scores} FROM ({base}) "
             f"GROUP BY {groups}, _cl) GROUP BY {groups}", betas)}
         for g in betas:
             f, s, m = fits[g], stats[g], meat[g]
             kk = len(f.terms)
-            f.n, f.clusters = int(s["n"]), int(s["clusters"])
+            f.n, f.clusters = int(s["n"]), int(m["clusters"])
             f.sum_w, f.sum_wy = float(s["sw"]), float(s["swy"])
             f.loglik, f.pearson = float(s["ll"]), float(s["pearson"])
             f.mean_phi = s["sphi"] / f.n

@@ -50,6 +50,6 @@ def load_file_delivery(spark: SparkSession, folder: str, census_folder: str, wh:
     counts = ("leidas", "cargadas", "rechazadas")
     if not loaded:
         return listed.select("*", *[F.lit(0).cast("bigint").alias(c) for c in counts])
-    report = load_report(raw, wh, tables=loaded).withColumnsRenamed({"tabla": "_tabla", "anio": "_anio"})
+    report = load_report(wh, tables=loaded).withColumnsRenamed({"tabla": "_tabla", "anio": "_anio"})
     return (listed.join(report, (F.col("tabla") == F.col("_tabla")) & F.col("anio").eqNullSafe(F.col("_anio")), "left")
             .select("archivo", "tabla", "anio", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts]))

@@ -9,10 +9,10 @@ plus a quarantine of rejected rows with a reason:
   that still has several distinct rows is rejected with all its rows;
 * a row whose parent is not in the clean parent table is rejected.
 
-All of it is lazy DataFrame work; the loaders in ``sources.sinks`` write
-the results. Hot keys are handled with map-side aggregation (the distinct
-and the per-key count both combine before the shuffle), and the parent
-check is a left join on the parent's unique key.
+All of it is lazy DataFrame work; ``plans.load`` stores the results. Hot
+keys are handled with map-side aggregation (the distinct and the per-key
+count both combine before the shuffle), and the parent check is a left
+join on the parent's unique key.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from sondeo.functions.keys import (
     strip_zero_decimal,
 )
 from sondeo.schemas import SPECS, TableSpec
-from sondeo.sources.sinks import stage
 
 REASON_REQUIRED = "requerido_nulo"
 REASON_REPEATED_KEY = "clave_repetida"
@@ -230,25 +229,18 @@ class CleanSurvey:
     """Cleaned tables of one raw delivery, each loaded against its clean parent.
 
     ``raw`` maps table names to raw DataFrames (for example ``RawTables``).
-    With ``materialize`` each clean table is written once to the shared
-    folder the first time it is used: every later use (children's
-    parent checks, joins in several branches of one plan) then reads it
-    instead of repeating its cleaning, and plans stay short.
+    Nothing is stored; ``plans.load.StoredSurvey`` keeps the tables for later jobs.
     """
 
-    def __init__(self, raw, materialize: bool = False):
+    def __init__(self, raw):
         self.raw = raw
-        self.materialize = materialize
         self._loaded: dict[str, Loaded] = {}
 
     def loaded(self, name: str) -> Loaded:
         if name not in self._loaded:
             spec = SPECS[name]
             parent = self.loaded(spec.parent).clean if spec.parent else None
-            got = load(name, self.raw[name], parent)
-            if self.materialize:
-                got = Loaded(got.name, stage(got.clean, f"clean-{name}"), got.quarantine)
-            self._loaded[name] = got
+            self._loaded[name] = load(name, self.raw[name], parent)
         return self._loaded[name]
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -1,11 +1,8 @@
-"""Writers for the stored tables.
-
-Survey tables are partitioned by wave and written with dynamic partition
-overwrite, so a load replaces exactly the waves it carries and leaves the
-others alone; a rerun of the same load gives the same files. Spark's
-commit protocol publishes a job's output only when the job commits. A stop
-in the middle of an overwrite may leave a wave or table empty; the next run
-of the same load replaces it.
+"""Writing intermediate results to the shared folder.
+
+Spark's commit protocol publishes a job's output only when the job commits, so
+a folder that was written is complete. Stored tables are described by
+``sources.versions``.
 """
 
 from __future__ import annotations
@@ -14,38 +11,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 NO_WAVE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_by_wave(df: DataFrame, path: str, wave_col: str = "anio") -> None:
-    """Replace the wave partitions present in ``df`` and keep the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(wave_col).parquet(path))
-
-
 def wave_path(path: str, wave, wave_col: str = "anio") -> str:
     return f"{path.rstrip('/')}/{wave_col}={NO_WAVE if wave is None else wave}"
 
 
-def write_waves(df: DataFrame, path: str, waves, wave_col: str = "anio") -> None:
-    """Replace exactly the given wave partitions, also when a wave's new content is empty."""
-    for w in waves:
-        part = df.where(df[wave_col].eqNullSafe(w)).drop(wave_col)
-        part.write.mode("overwrite").parquet(wave_path(path, w, wave_col))
-
-
-def write_whole(df: DataFrame, path: str) -> None:
-    """Replace the whole table (tables without a wave, derived tables)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table in its declared layout, also when it holds no row and so no file."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -65,7 +65,7 @@ def test_delivery_without_rejects_replaces_old_quarantine(spark):
     assert {r.anio for r in wh.clean("viviendas").select("anio").collect()} == {2018, 2030}
     corrected = {"viviendas": _dwellings(spark, [_dwelling(1, 2018), _dwelling(2, 2018)])}
     assert stored.load_all(corrected, wh, tables=("viviendas",)) == {}
-    report = {r.anio: (r.leidas, r.cargadas, r.rechazadas) for r in stored.load_report(corrected, wh, ("viviendas",)).collect()}
+    report = {r.anio: (r.leidas, r.cargadas, r.rechazadas) for r in stored.load_report(wh, ("viviendas",)).collect()}
     assert report == {2018: (2, 2, 0)}
     assert wh.clean("viviendas").where("anio = 2030").count() == 1
 

@@ -14,10 +14,9 @@ def _plan(df) -> str:
 
 def test_wave_filter_reaches_person_scan(spark, sf001):
     plan = _plan(jobs.attendance_rate_by_region(spark, sf001))
-    person_scans = [line for line in plan.splitlines()
-                    if "FileScan parquet" in line and "poblacion.parquet" in line]
+    person_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "asis_esc" in line]
     assert person_scans
-    assert all("EqualTo(anio,2018)" in line for line in person_scans)
+    assert all(re.search(r"PartitionFilters: \[[^]]*\(anio#\d+ = 2018\)", line) for line in person_scans)
 
 
 def test_state_indicators_scan_census_once_without_joins(spark, sf001):
