@@ -1,13 +1,10 @@
 """Restartable load of a census delivered as many files over time.
 
-Every micro-batch appends its normalised, de-duplicated rows to a staging
-table partitioned by key bucket and batch id (a replayed batch overwrites
-its own partition). The clean table and the quarantine are then rebuilt
-only for the buckets the batch touched, from all staged rows of those
-buckets, so a row and its exact repeat arriving in different files count
-once, and a key that gains a conflicting row moves to quarantine. This is
-an upsert by (id_viv, id_persona) whose cost is the touched buckets, not
-the whole table.
+Every micro-batch appends its normalised, distinct rows to a change log. The
+clean table and the quarantine follow from the log when they are read: a row
+and its exact repeat arriving in different files count once, and a key that
+gains a conflicting row moves to quarantine. A batch writes what it brings,
+however large the census has become.
 """
 
 from __future__ import annotations
@@ -15,36 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.plans.ingest import classify, normalize_censo
-from sondeo.schemas import CENSO, CENSUS_KEY, SPECS
-from sondeo.streaming.batches import bucket_of, rewrite_buckets, touched_buckets, write_batch
+from sondeo.plans.ingest import Loaded, classify, normalize_censo
+from sondeo.schemas import CENSO, SPECS
+from sondeo.streaming.batches import ChangeLog
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each row once, with the first batch that brought it; conflicting rows all stay."""
+    return rows.groupBy(*CENSO.fieldNames()).agg(F.min("lote").alias("lote"))
 
 
 class CensusStream:
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, progress_dir: str,
-                 buckets: int = 64, files_per_trigger: int = 4):
+                 files_per_trigger: int = 4, merge_bytes: int = 128 << 20):
         self.spark = spark
-        self.source_dir, self.out_dir, self.progress_dir = source_dir, out_dir, progress_dir
-        self.buckets, self.files_per_trigger = buckets, files_per_trigger
-
-    @property
-    def staging(self) -> str:
-        return f"{self.out_dir}/staging"
+        self.source_dir, self.progress_dir = source_dir, progress_dir
+        self.files_per_trigger = files_per_trigger
+        self.log = ChangeLog(spark, f"{out_dir}/censo", CENSO, _distinct, merge_bytes)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(CENSUS_KEY)
-        rows = normalize_censo(batch).distinct().withColumn("cubeta", bucket_of(key, self.buckets))
-        write_batch(rows, self.staging, batch_id, by=["cubeta"])
-        touched = touched_buckets(rows)
-        if not touched:
-            return
-        staged = (self.spark.read.parquet(self.staging)
-                  .where(F.col("cubeta").isin(*touched)).drop("lote", "cubeta"))
-        loaded = classify(staged, SPECS["censo_2020"])
-        rewrite_buckets(loaded.clean.withColumn("cubeta", bucket_of(key, self.buckets)),
-                        f"{self.out_dir}/clean", touched)
-        rewrite_buckets(loaded.quarantine.withColumn("cubeta", bucket_of(key, self.buckets)),
-                        f"{self.out_dir}/quarantine", touched)
+        self.log.append(normalize_censo(batch).distinct(), batch_id)
 
     def run_available(self) -> None:
         stream = (self.spark.readStream.schema(CENSO)
@@ -54,5 +41,9 @@ class CensusStream:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def loaded(self) -> Loaded:
+        """Clean and quarantined rows of everything that has arrived."""
+        return classify(self.log.rows().drop("lote"), SPECS["censo_2020"])
+
     def clean(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/clean").select(*SPECS["censo_2020"].columns)
+        return self.loaded().clean

@@ -36,17 +36,6 @@ def test_reload_clears_a_wave_that_became_empty(spark, sf0001):
     assert wh.clean("viviendas").where(F.col("anio") == 2018).count() > 0
 
 
-def test_bucket_rewrite_empties_touched_buckets(spark):
-    from sondeo.streaming.batches import rewrite_buckets
-
-    path = tempfile.mkdtemp(prefix="buckets-") + "/t"
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "cubeta int, v string")
-    rewrite_buckets(first, path, [1, 2])
-    second = spark.createDataFrame([(2, "c")], "cubeta int, v string")
-    rewrite_buckets(second, path, [1, 2])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("cubeta", "v").collect()) == [(2, "c")]
-
-
 def _dwellings(spark, rows):
     full = [tuple(r.get(f.name) for f in VIVIENDAS.fields) for r in rows]
     return spark.createDataFrame(full, VIVIENDAS)
