@@ -1,11 +1,14 @@
 """Zipped module archives, read in parallel as Spark rows.
 
-Archives are listed with the ``binaryFile`` source (one row per archive,
-its bytes in ``content``) and parsed inside tasks by ``mapInPandas``:
-every archive is opened where its row lives, its CSV members are found
-(any case), the last CSV member in archive order is taken as the module,
-and its rows are yielded in chunks, so no archive passes through the
+Archives are listed with the ``binaryFile`` source and parsed inside tasks by
+``mapInPandas``: every archive is opened where its row lives, its CSV members
+are found (any case), the last CSV member in archive order is taken as the
+module, and its rows are yielded in chunks, so no archive passes through the
 driver and many archives are parsed at once. Other members are ignored.
+
+Small archives arrive with their bytes. Of larger ones only the path travels,
+and the task reads the file as a stream from its file system (a local or
+mounted folder, HDFS, S3 or GCS), so memory doesn't grow with the archive.
 """
 
 from __future__ import annotations
@@ -13,14 +16,19 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sondeo.sources.csv_modules import clean_header
 
 CHUNK_ROWS = 100_000
+#: Larger archives are read as a stream.
+MOST_BYTES_IN_MEMORY = 64 << 20
 YEAR_IN_NAME = re.compile(r"(?<!\d)(\d{4})(?!\d)")
 
 
@@ -37,13 +45,21 @@ def year_of(path: str) -> int | None:
     return int(found[-1]) if found else None
 
 
+def _opened(path: str, content: bytes | None):
+    """The archive as a file that can be read from any position."""
+    if content is not None:
+        return io.BytesIO(content)
+    system, name = fs.FileSystem.from_uri(quote(re.sub(r"^file:/+", "file:///", path), safe=":/@"))
+    return system.open_input_file(name)
+
+
 def _parser(columns: list[str]):
     out_cols = [*columns, "anio"]
 
     def parse(batches):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with _opened(path, content) as file, zipfile.ZipFile(file) as zf:
                     member = module_member(zf.namelist())
                     if member is None:
                         continue
@@ -61,10 +77,13 @@ def _parser(columns: list[str]):
     return parse
 
 
-def read_zip_modules(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_zip_modules(spark: SparkSession, path: str, columns: list[str],
+                     most_bytes: int = MOST_BYTES_IN_MEMORY) -> DataFrame:
     """Rows of every archive under ``path`` as text columns plus the wave from the file name."""
     archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-                .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+                .option("recursiveFileLookup", "true").load(path))
+    small = archives.where(F.col("length") <= most_bytes).select("path", "content")
+    large = archives.where(F.col("length") > most_bytes).select("path").repartition("path").withColumn("content", F.lit(None).cast("binary"))
     schema = StructType([StructField(c, StringType(), True) for c in columns]
                         + [StructField("anio", IntegerType(), True)])
-    return archives.mapInPandas(_parser(columns), schema)
+    return small.unionByName(large).mapInPandas(_parser(columns), schema)

@@ -48,14 +48,15 @@ def _zip(path: str, members: list[tuple[str, str]]) -> None:
         fh.write(buf.getvalue())
 
 
-def test_zip_archives_take_last_csv_member(spark):
-    folder = tempfile.mkdtemp(prefix="zips-")
+@pytest.mark.parametrize("most_bytes", [archives.MOST_BYTES_IN_MEMORY, 300, 0])
+def test_zip_archives_take_last_csv_member(spark, most_bytes):
+    folder = tempfile.mkdtemp(prefix="zips of é ")
     # Archive contents are made up for the test.
     _zip(f"{folder}/mod_2018_0.zip", [("notes.txt", "x"), ("codes.csv", "k,v\n1,2\n"),
                                       ("MOD.CSV", "a,b\n1, x\n,y\n")])
     _zip(f"{folder}/mod_2024_1.zip", [("data.csv", "B,A\nz,3\n"), ("doc.pdf", "%PDF")])
     _zip(f"{folder}/empty_2024.zip", [("readme.txt", "nothing")])
-    df = archives.read_zip_modules(spark, folder, ["a", "b", "c"])
+    df = archives.read_zip_modules(spark, folder, ["a", "b", "c"], most_bytes)
     rows = sorted((r.a or "", r.b, r.c, r.anio) for r in df.collect())
     assert rows == [("", "y", None, 2018), ("1", " x", None, 2018), ("3", "z", None, 2024)]
 
