@@ -15,6 +15,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 
 from sondeo.plans import (
+    analysis,
     analytic,
     census,
     comparison,
@@ -28,8 +29,9 @@ from sondeo.plans import (
 )
 from sondeo.schemas import PK, SPECS
 from sondeo.session import warehouse_for
+from sondeo.sources import sinks
 from sondeo.sources.sinks import stage
-from sondeo.sources.tables import RawTables
+from sondeo.sources.tables import RawTables, read_table, table_path
 
 
 log = logging.getLogger(__name__)
@@ -50,14 +52,24 @@ def _census(spark, tables_dir) -> DataFrame:
 
 
 def _derived(spark, tables_dir) -> analytic.Derived:
-    clean = clean_tables(spark, tables_dir)
+    clean = clean_tables(spark, tables_dir).prepare()
     return analytic.derive(clean, clean["censo_2020"])
 
 
+def _supply(spark, tables_dir) -> DataFrame | None:
+    """The optional table of school supply, if the delivery has it."""
+    there = sinks.exists(spark, table_path(tables_dir, "oferta_educativa"))
+    return read_table(spark, tables_dir, "oferta_educativa") if there else None
+
+
 def _frame(spark, tables_dir, extra=()) -> DataFrame:
     wide = analytic.wide_person_table(_derived(spark, tables_dir))
-    supply = RawTables(spark, tables_dir)["oferta_educativa"]
-    return analytic.analysis_frame(wide, supply, extra=extra)
+    return analytic.analysis_frame(wide, _supply(spark, tables_dir), extra=extra)
+
+
+def _model_sample(spark, tables_dir) -> DataFrame:
+    supply = _supply(spark, tables_dir) is not None
+    return sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)), supply=supply)
 
 
 # Census indicators -------------------------------------------------------
@@ -228,18 +240,17 @@ def attendance_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def model_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
+    return _model_sample(spark, tables_dir)
 
 
 # Models ------------------------------------------------------------------
 
 def _fits(spark: SparkSession, tables_dir: str):
-    return models.fit_cohorts(sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir))))
+    return models.fit_cohorts(_model_sample(spark, tables_dir))
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sample = sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir)))
-    return models.design_matrix(stage(sample, "model-sample"))
+    return models.design_matrix(stage(_model_sample(spark, tables_dir), "model-sample"))
 
 
 def probit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +259,7 @@ def probit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def probit_predicted_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted attendance probability per model row, to compare with observed rates by region."""
-    return models.predicted_probabilities(sampling.model_sample(sampling.cohort_rows(_frame(spark, tables_dir))))
+    return models.predicted_probabilities(_model_sample(spark, tables_dir))
 
 
 def probit_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +274,16 @@ def probit_marginal_effects_weighted(spark: SparkSession, tables_dir: str) -> Da
     return models.effects(spark, _fits(spark, tables_dir), weighted=True)
 
 
+def attendance_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change in youth attendance, split into changed characteristics and changed behaviour."""
+    return models.change_decomposition(_model_sample(spark, tables_dir))
+
+
+def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates, samples and models in one run, stored; without school supply, so that every delivery can be analysed alike."""
+    return analysis.full_analysis(analytic.wide_person_table(_derived(spark, tables_dir)), warehouse(spark, tables_dir))
+
+
 # Integrity reports -------------------------------------------------------
 
 def null_required_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,6 +382,11 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.full_refresh(RawTables(spark, tables_dir), warehouse(spark, tables_dir))
 
 
+def refresh_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring all stored tables up to date, rebuilding only what depends on changed inputs."""
+    return load.refresh_changed(RawTables(spark, tables_dir), warehouse(spark, tables_dir))
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per table, wave and reason."""
     return validation.quarantine_summary(clean_tables(spark, tables_dir))

@@ -1,12 +1,13 @@
 """Weighted probit regression with cluster-robust inference, fitted by Spark aggregations.
 
 Several models (one per group, e.g. per cohort) are fitted together: each
-Newton step is one grouped aggregation over the cached design rows that
-returns, per group, the score vector and the k x k information matrix
-(k is the number of terms, about twenty). Only those small sums reach the
-driver, where the k x k systems are solved; rows never leave the
-executors. Sums combine map-side, so a large group or cluster costs no
-more than a small one.
+Newton step is one pass over the stored design rows that returns, per
+group, the score vector and the k x k information matrix (k is the number
+of terms, about twenty). SQL expressions give each row's residual and
+weights, NumPy multiplies the rows of a task in blocks, and Spark adds up
+the products of the tasks. Only those small sums reach the driver, where
+the k x k systems are solved; a large group or cluster costs no more than
+a small one.
 
 Model: P(y = 1) = Phi(eta), eta = x'beta, with frequency weights w. With
 phi the normal density and lambda = (y - Phi) phi / (Phi (1 - Phi)):
@@ -25,9 +26,11 @@ from __future__ import annotations
 import logging
 import math
 import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +77,23 @@ class ProbitFit:
         return self.sum_wy * math.log(p) + (self.sum_w - self.sum_wy) * math.log(1.0 - p)
 
 
-def _pairs(k: int):
-    return [(i, j) for i in range(k) for j in range(i, k)]
-
-
-def _sym(values, k: int) -> np.ndarray:
-    m = np.zeros((k, k))
-    for (i, j), v in zip(_pairs(k), values):
-        m[i, j] = m[j, i] = 0.0 if v is None else v
-    return m
+def _products(width: int) -> Callable:
+    """Sums over the rows of a task, per group: scalars, lineal' x, and x' (peso x)."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            group, weight = (batch.column(c).to_numpy() for c in ("grupo", "peso"))
+            scalars, linear, x = (batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("escalares", "lineal", "x"))
+            for g in np.unique(group):
+                here = group == g
+                xs = x[here]
+                sums = np.concatenate([scalars[here].sum(axis=0), (linear[here].T @ xs).ravel(), (xs.T @ (weight[here, None] * xs)).ravel()])
+                total[g] = total.get(g, 0.0) + sums
+        yield pa.RecordBatch.from_pydict({"grupo": pa.array([int(g) for g in total], pa.int32()),
+                                          "sumas": pa.array(list(total.values()), pa.list_(pa.float64()))})
+    return add_up
 
 
 class ProbitModels:
@@ -100,24 +111,26 @@ class ProbitModels:
         self.group_cols = group_cols
         self.terms = terms
         self.width = max((len(t) for t in terms.values()), default=0)
+        self._index = {g: i for i, g in enumerate(terms)}
         self.max_iter, self.tol, self.fisher_steps = max_iter, tol, fisher_steps
         # Every step rescans these rows: write them once so each step plans
         # a plain scan and a lost executor does not replay the upstream job.
         self.design = stage(design.select(*group_cols, F.col(response).cast("double").alias("_y"),
                                           F.col(weight).cast("double").alias("_w"),
-                                          F.col(cluster).alias("_cl"), F.col("x")), "probit-design")
+                                          F.col(cluster).alias("_cl"), F.col("x"))
+                            .where("_y IS NOT NULL AND _w IS NOT NULL"), "probit-design")
 
     # -- expressions -----------------------------------------------------
     def _coefficients(self, betas: dict[tuple, np.ndarray]) -> DataFrame:
-        """One row per group with its coefficient array (zero padded to the widest group).
+        """One row per group with its number and coefficient array (zero padded to the widest group).
 
         The coefficients travel as data through a broadcast join rather than
         as literals in the expression, so every Newton step runs the same
         generated code and compiles it once.
         """
-        rows = [(*g, [float(v) for v in b] + [0.0] * (self.width - len(b))) for g, b in betas.items()]
+        rows = [(*g, self._index[g], [float(v) for v in b] + [0.0] * (self.width - len(b))) for g, b in betas.items()]
         types = {f.name: f.dataType.simpleString() for f in self.design.schema.fields}
-        schema = ", ".join(f"{c} {types[c]}" for c in self.group_cols) + ", _b array<double>"
+        schema = ", ".join(f"{c} {types[c]}" for c in self.group_cols) + ", grupo int, _b array<double>"
         return self.design.sparkSession.createDataFrame(rows, schema)
 
     def _rows_sql(self) -> str:
@@ -134,34 +147,31 @@ class ProbitModels:
               FROM (
                 SELECT *, {upper_tail_sql("_a")} AS _q FROM (
                   SELECT *, abs(_eta) AS _a FROM (
-                    SELECT /*+ BROADCAST(c) */ d.*, {lin} AS _eta
+                    SELECT /*+ BROADCAST(c) */ d.*, c.grupo, {lin} AS _eta
                     FROM {{design}} d JOIN {{coef}} c ON {on}))))"""
 
-    def _query(self, sql: str, betas: dict[tuple, np.ndarray]) -> list:
-        return self.design.sparkSession.sql(sql, design=self.design,
-                                            coef=self._coefficients(betas)).collect()
+    def _sums(self, rows_sql: str, betas: dict[tuple, np.ndarray], scalars: list[str], linear: list[str], weight: str, x: str = "x") -> dict:
+        """Per group: the sums of the scalars, of x times each linear weight, and of weight x x'."""
+        rows = self.design.sparkSession.sql(
+            f"SELECT grupo, array({', '.join(scalars)}) AS escalares, array({', '.join(linear)}) AS lineal, "
+            f"CAST({weight} AS double) AS peso, {x} AS x FROM ({rows_sql})", design=self.design, coef=self._coefficients(betas))
+        parts = rows.mapInArrow(_products(self.width), "grupo int, sumas array<double>")
+        sums: dict[int, dict[int, float]] = {}
+        for r in parts.select("grupo", F.posexplode("sumas")).groupBy("grupo", "pos").agg(F.sum("col").alias("suma")).collect():
+            sums.setdefault(r["grupo"], {})[r["pos"]] = r["suma"]
+        out, k = {}, self.width
+        for g in betas:
+            if self._index[g] in sums:
+                found = sums[self._index[g]]
+                flat = np.array([found[i] for i in range(len(found))])
+                n, m, kk = len(scalars), len(linear), len(self.terms[g])
+                out[g] = (flat[:n], flat[n:n + m * k].reshape(m, k)[:, :kk], flat[n + m * k:].reshape(k, k)[:kk, :kk])
+        return out
 
     def _step_sums(self, betas, observed: bool) -> dict[tuple, dict]:
-        k = self.width
-        curv = "_lam * (_lam + _eta)" if observed else "_phi * _phi / (_mu * _mu1)"
-        aggs = ["sum(_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))) AS ll",
-                "sum(_w) AS sw", "sum(_w * _y) AS swy", "count(1) AS n"]
-        aggs += [f"sum(_g * x[{i}]) AS g{i}" for i in range(k)]
-        aggs += [f"sum(_h * x[{i}] * x[{j}]) AS h{i}_{j}" for i, j in _pairs(k)]
-        groups = ", ".join(self.group_cols)
-        sql = (f"SELECT {groups}, {', '.join(aggs)} FROM ("
-               f"SELECT *, _w * {curv} AS _h, _w * _lam AS _g FROM ({self._rows_sql()})"
-               f") GROUP BY {groups}")
-        out = {}
-        for r in self._query(sql, betas):
-            g = tuple(r[c] for c in self.group_cols)
-            kk = len(self.terms[g])
-            out[g] = {
-                "ll": r["ll"], "sw": r["sw"], "swy": r["swy"], "n": r["n"],
-                "grad": np.array([r[f"g{i}"] for i in range(kk)], dtype=float),
-                "info": _sym([r[f"h{i}_{j}"] for i, j in _pairs(kk)], kk),
-            }
-        return out
+        curvature = "_lam * (_lam + _eta)" if observed else "_phi * _phi / (_mu * _mu1)"
+        sums = self._sums(self._rows_sql(), betas, ["_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))"], ["_w * _lam"], f"_w * {curvature}")
+        return {g: {"ll": scalars[0], "grad": linear[0], "info": info} for g, (scalars, linear, info) in sums.items()}
 
     # -- fitting ----------------------------------------------------------
     def _start(self, group: tuple, first: dict) -> np.ndarray:
@@ -242,37 +252,23 @@ class ProbitModels:
 
     def _finish(self, fits: dict[tuple, ProbitFit], betas: dict[tuple, np.ndarray]) -> None:
         """Covariance, fit statistics and marginal-effect sums at the estimates."""
-        k = self.width
-        groups = ", ".join(self.group_cols)
-        base = (f"SELECT *, _w * _lam * (_lam + _eta) AS _h, _w * _lam AS _g, _phi * _eta AS _pe "
-                f"FROM ({self._rows_sql()})")
-        aggs = ["sum(_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))) AS ll",
-                "sum(_w * (_y - _mu) * (_y - _mu) / (_mu * _mu1)) AS pearson",
-                "sum(_w) AS sw", "sum(_w * _y) AS swy", "count(1) AS n",
-                "sum(_phi) AS sphi", "sum(_w * _phi) AS swphi",
-                "count_if(abs(_y - _mu) > 1e-10D) AS imperfect"]
-        aggs += [f"sum(_pe * x[{i}]) AS pe{i}" for i in range(k)]
-        aggs += [f"sum(_w * _pe * x[{i}]) AS wpe{i}" for i in range(k)]
-        aggs += [f"sum(_h * x[{i}] * x[{j}]) AS h{i}_{j}" for i, j in _pairs(k)]
-        stats = {tuple(r[c] for c in self.group_cols): r for r in self._query(
-            f"SELECT {groups}, {', '.join(aggs)} FROM ({base}) GROUP BY {groups}", betas)}
+        stats = self._sums(
+            self._rows_sql(), betas,
+            ["_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))", "_w * (_y - _mu) * (_y - _mu) / (_mu * _mu1)", "_w", "_w * _y", "1.0D",
+             "_phi", "_w * _phi", "CASE WHEN abs(_y - _mu) > 1e-10D THEN 1.0D ELSE 0.0D END"],
+            ["_phi * _eta", "_w * _phi * _eta"], "_w * _lam * (_lam + _eta)")
         # Cluster scores: summed per (group, cluster), then their outer products per group.
-        scores = ", ".join(f"sum(_g * x[{i}]) AS s{i}" for i in range(k))
-        outer = ", ".join(f"sum(s{i} * s{j}) AS m{i}_{j}" for i, j in _pairs(k))
-        meat = {tuple(r[c] for c in self.group_cols): r for r in self._query(
-            f"SELECT {groups}, count(_cl) AS clusters, {outer} FROM (SELECT {groups}, _cl, {scores} FROM ({base}) "
-            f"GROUP BY {groups}, _cl) GROUP BY {groups}", betas)}
+        scores = ", ".join(f"sum(_w * _lam * x[{i}])" for i in range(self.width))
+        clusters = self._sums(f"SELECT grupo, _cl, array({scores}) AS _s FROM ({self._rows_sql()}) GROUP BY grupo, _cl", betas,
+                              ["CASE WHEN _cl IS NULL THEN 0.0D ELSE 1.0D END"], ["0.0D"], "1.0D", x="_s")
         for g in betas:
-            f, s, m = fits[g], stats[g], meat[g]
+            f, (scalars, linear, hess), ((n_clusters,), _, b) = fits[g], stats[g], clusters[g]
             kk = len(f.terms)
-            f.n, f.clusters = int(s["n"]), int(m["clusters"])
-            f.sum_w, f.sum_wy = float(s["sw"]), float(s["swy"])
-            f.loglik, f.pearson = float(s["ll"]), float(s["pearson"])
-            f.mean_phi = s["sphi"] / f.n
-            f.wmean_phi = s["swphi"] / f.sum_w
-            f.mean_phi_eta_x = np.array([s[f"pe{i}"] for i in range(kk)]) / f.n
-            f.wmean_phi_eta_x = np.array([s[f"wpe{i}"] for i in range(kk)]) / f.sum_w
-            if s["imperfect"] == 0:
+            f.loglik, f.pearson, f.sum_w, f.sum_wy = map(float, scalars[:4])
+            f.n, f.clusters = int(scalars[4]), int(n_clusters)
+            f.mean_phi, f.wmean_phi = scalars[5] / f.n, scalars[6] / f.sum_w
+            f.mean_phi_eta_x, f.wmean_phi_eta_x = linear[0] / f.n, linear[1] / f.sum_w
+            if scalars[7] == 0:
                 f.problems.append("separation: every row is predicted with certainty")
             if f.clusters < 2:
                 f.problems.append("fewer than two clusters")
@@ -280,14 +276,12 @@ class ProbitModels:
             if f.n <= kk:
                 f.problems.append("no more rows than terms")
                 continue
-            hess = _sym([s[f"h{i}_{j}"] for i, j in _pairs(kk)], kk)
             scale = np.sqrt(np.clip(np.diag(hess), 1e-300, None))
             eig = np.linalg.eigvalsh(hess / np.outer(scale, scale))
             if eig.min() < 1e-10 * eig.max():
                 f.problems.append("collinear terms: Hessian is singular")
                 continue
             inv = np.linalg.inv(hess)
-            b = _sym([m[f"m{i}_{j}"] for i, j in _pairs(kk)], kk)
             c = f.clusters
             f.cov = (c / (c - 1.0)) * ((f.n - 1.0) / (f.n - kk)) * inv @ b @ inv
 

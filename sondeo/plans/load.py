@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -159,6 +162,21 @@ def store_table(wh: Warehouse, name: str, raw: DataFrame, parent_clean: DataFram
     table.publish(change)
 
 
+def _together(spark: SparkSession, task: Callable[[str], object], names) -> None:
+    """Run ``task`` for all names at once; small jobs would leave most of a cluster idle one by one."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(task), names))
+
+
+def _parents_first(spark: SparkSession, task: Callable[[str], object], tables) -> None:
+    """Run ``task`` for each table after its parent's; tables that don't wait for each other run together."""
+    depth: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        depth[name] = depth.get(SPECS[name].parent, -1) + 1
+    for level in sorted({depth[t] for t in tables}):
+        _together(spark, task, [t for t in tables if depth[t] == level])
+
+
 def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
              tables: tuple[str, ...] = LOAD_ORDER) -> dict[str, str]:
     """Load tables parents first; a failing table stops its children, and the others still run.
@@ -167,14 +185,13 @@ def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
     replaced. Returns {table: error} for failures.
     """
     errors: dict[str, str] = {}
-    for name in tables:
+
+    def load_one(name: str) -> None:
         spec = SPECS[name]
-        if waves is not None and not spec.wave:
-            continue
         if spec.parent in errors:
             errors[name] = f"its parent {spec.parent} failed to load"
             log.error("load of %s skipped: %s", name, errors[name])
-            continue
+            return
         try:
             src, files = raw[name], None
             parent = wh.clean(spec.parent) if spec.parent else None
@@ -187,6 +204,8 @@ def load_all(raw, wh: Warehouse, waves: tuple[int, ...] | None = None,
         except Exception as exc:  # a failed table must not stop the others
             errors[name] = str(exc)
             log.error("load of %s failed: %s", name, exc)
+
+    _parents_first(wh.spark, load_one, [t for t in tables if waves is None or SPECS[t].wave])
     return errors
 
 
@@ -255,6 +274,11 @@ class StoredSurvey:
         self._ready[name] = changed
         return changed
 
+    def prepare(self) -> StoredSurvey:
+        """Bring all tables up to date, for jobs that read most of them."""
+        _parents_first(self.wh.spark, self.ready, LOAD_ORDER)
+        return self
+
     def __getitem__(self, name: str) -> DataFrame:
         self.ready(name)
         return self.wh.clean(name)
@@ -263,7 +287,7 @@ class StoredSurvey:
         return Loaded(name, self[name], self.wh.quarantine(name))
 
 
-#: Derived tables in the order they are built, with the tables each is made from.
+#: Derived tables with the clean tables each is made from.
 DERIVED = {
     "households": ("viviendas", "hogares", "gastos_hogar"),
     "persons": ("poblacion",),
@@ -282,12 +306,16 @@ def refresh_derived(wh: Warehouse, only_changed: bool = False) -> dict[str, bool
     Returns which ones were written.
     """
     fresh, written = analytic.derive(wh, wh.clean("censo_2020")), {}
-    for name, sources in (*DERIVED.items(), (ANALYTIC, LOAD_ORDER)):
-        origin = _origin(wh, sources)
+
+    def build(name: str) -> None:
+        origin = _origin(wh, DERIVED.get(name, LOAD_ORDER))
         written[name] = not only_changed or wh.derived_info(name).get("origen") != origin
         if written[name]:
             df = getattr(fresh, name) if name != ANALYTIC else analytic.analytic_table(analytic.Derived(*[wh.derived(n) for n in DERIVED]))
             wh.store_derived(name, df, origin)
+
+    _together(wh.spark, build, list(DERIVED))
+    build(ANALYTIC)
     return written
 
 
@@ -315,11 +343,11 @@ def refresh_changed(raw, wh: Warehouse) -> DataFrame:
     anew). Inputs are compared by content, so files written again with the same
     rows change nothing.
     """
-    survey = StoredSurvey(raw, wh)
+    survey = StoredSurvey(raw, wh).prepare()
     rows = []
     for name in LOAD_ORDER:
         changed = survey.ready(name)
         rows.append((name, sum(w["cargadas"] for w in wh.waves(name).values()), changed))
-    for name, changed in refresh_derived(wh, only_changed=True).items():
-        rows.append((REPORTED.get(name, name), wh.derived_info(name)["filas"], changed))
+    written = refresh_derived(wh, only_changed=True)
+    rows += [(REPORTED.get(name, name), wh.derived_info(name)["filas"], written[name]) for name in (*DERIVED, ANALYTIC)]
     return wh.spark.createDataFrame(rows, "tabla string, filas bigint, rehecha boolean")

@@ -9,6 +9,8 @@ region are the baselines. Level lists are bounded by the code domains
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +46,18 @@ def factor_levels(sample: DataFrame) -> dict[tuple, dict[str, list]]:
     return levels
 
 
-def cohort_terms(levels: dict[str, list]) -> list[tuple[str, Column]]:
-    """(term name, value expression) for one cohort, baselines omitted."""
+def numeric_terms(sample: DataFrame) -> tuple[str, ...]:
+    """The numeric terms of the models; those without a column in the sample are left out."""
+    return tuple(t for t in presets.MODEL_NUMERIC_TERMS if t in sample.columns)
+
+
+def cohort_terms(levels: dict[str, list], numeric: tuple[str, ...] = presets.MODEL_NUMERIC_TERMS) -> list[tuple[str, Column]]:
+    """(term name, value expression) for one cohort, baselines omitted.
+
+    A level that is not among ``levels`` has 0 in every dummy, like the baseline.
+    """
     terms = [("Intercept", F.lit(1.0))]
-    terms += [(t, F.col(t).cast("double")) for t in presets.MODEL_NUMERIC_TERMS]
+    terms += [(t, F.col(t).cast("double")) for t in numeric]
     for factor in FACTORS:
         for v in levels[factor][1:]:
             terms.append((f"{factor}[{v}]",
@@ -66,7 +76,7 @@ def _by_cohort(per_group: dict[tuple, Column]) -> Column:
 def design(sample: DataFrame, levels: dict | None = None):
     """Design rows (with array ``x``) and term names per cohort."""
     levels = factor_levels(sample) if levels is None else levels
-    terms = {g: cohort_terms(lv) for g, lv in levels.items()}
+    terms = {g: cohort_terms(lv, numeric_terms(sample)) for g, lv in levels.items()}
     width = max((len(t) for t in terms.values()), default=0)
     arrays = {g: F.array(*[e for _, e in t], *[F.lit(0.0)] * (width - len(t)))
               for g, t in terms.items()}
@@ -82,7 +92,7 @@ def design_matrix(sample: DataFrame) -> DataFrame:
     per_group = {}
     for g, lv in levels.items():
         per_group[g] = F.array(*[F.struct(F.lit(n).alias("termino"), e.alias("valor"))
-                                 for n, e in cohort_terms(lv)])
+                                 for n, e in cohort_terms(lv, numeric_terms(sample))])
     if not per_group:
         return sample.sparkSession.createDataFrame(
             [], "folioviv string, foliohog string, numren string, anio int, edad_min int, "
@@ -91,10 +101,13 @@ def design_matrix(sample: DataFrame) -> DataFrame:
             .select(*PK, "edad_min", "_t.termino", "_t.valor"))
 
 
-def fit_cohorts(sample: DataFrame):
-    """Fit every cohort's model; returns {cohort: ProbitFit}."""
-    fixed = stage(sample, "model-sample")
-    rows, names = design(fixed)
+def fit_cohorts(sample: DataFrame, levels: dict | None = None):
+    """Fit every cohort's model; returns {cohort: ProbitFit}.
+
+    With ``levels`` (from ``factor_levels``) the sample is taken as stored.
+    """
+    fixed = stage(sample, "model-sample") if levels is None else sample
+    rows, names = design(fixed, levels)
     models = ProbitModels(rows, GROUP, names, response=presets.MODEL_RESPONSE,
                           weight=presets.MODEL_WEIGHT, cluster=presets.MODEL_CLUSTER)
     return models.fit()
@@ -159,3 +172,59 @@ def predicted_probabilities(sample: DataFrame) -> DataFrame:
             .withColumn("_score", score)
             .select(*PK, "edad_min", "edad_max", "region", "factor", "asis_esc_bin",
                     normal_cdf("_score").alias("probabilidad")))
+
+
+def linear_score(fit, levels: dict[str, list], numeric: tuple[str, ...] = presets.MODEL_NUMERIC_TERMS) -> Column:
+    """The score x'b of a model row under the coefficients of any cohort, also another than its own."""
+    score = F.lit(0.0)
+    for (_, value), beta in zip(cohort_terms(levels, numeric), fit.beta):
+        score = score + value * F.lit(float(beta))
+    return score
+
+
+DECOMPOSITION_SCHEMA = ("edad_min int, edad_max int, observada_2018 double, observada_2024 double, predicha_2018 double, "
+                        "predicha_2024 double, contrafactual double, composicion double, comportamiento double")
+
+
+def change_decomposition(sample: DataFrame, waves: tuple[int, int] = presets.WAVES) -> DataFrame:
+    """How much of the change in attendance between two waves comes from who the young people are.
+
+    ``contrafactual`` is the attendance the later cohort would have if its
+    members behaved like the earlier one: its rows under the earlier
+    coefficients. The step from the earlier prediction to it is due to changed
+    characteristics (``composicion``), the rest to changed behaviour
+    (``comportamiento``). All means are weighted. An age band without a fit in
+    both waves is left out with a warning.
+    """
+    fixed = stage(sample, "model-sample")
+    levels = factor_levels(fixed)
+    fits, numeric = fit_cohorts(fixed, levels), numeric_terms(fixed)
+    early, late = waves
+    bands = []
+    for band in sorted({(a, z) for _, a, z in presets.COHORTS}):
+        if all((g := (w, *band)) in fits and fits[g].ok for w in waves):
+            bands.append(band)
+        else:
+            warnings.warn(f"ages {band[0]} to {band[1]} lack a fitted model in {early} or {late}; left out", stacklevel=2)
+    if not bands:
+        return fixed.sparkSession.createDataFrame([], DECOMPOSITION_SCHEMA)
+
+    def under(wave: int | None) -> Column:
+        """Each row's score with the coefficients of its own cohort, or of its age band in ``wave``."""
+        scores = {(w, *b): linear_score(fits[wave or w, *b], levels[wave or w, *b], numeric) for w in waves for b in bands}
+        return _by_cohort(scores)
+
+    weight = F.col(presets.MODEL_WEIGHT)
+
+    def mean(value: Column, wave: int) -> Column:
+        here = F.when(F.col("anio") == wave, weight)
+        return F.sum(here * value) / F.nullif(F.sum(here), F.lit(0.0))
+
+    rows = (fixed.withColumn("_own_score", under(None)).withColumn("_early_score", under(early))
+            .withColumn("_own", normal_cdf("_own_score")).withColumn("_early", normal_cdf("_early_score")))
+    seen, own = F.col(presets.MODEL_RESPONSE), F.col("_own")
+    means = rows.where(F.col("_own_score").isNotNull()).groupBy("edad_min", "edad_max").agg(
+        mean(seen, early).alias("observada_2018"), mean(seen, late).alias("observada_2024"),
+        mean(own, early).alias("predicha_2018"), mean(own, late).alias("predicha_2024"), mean(F.col("_early"), late).alias("contrafactual"))
+    return means.select("*", (F.col("contrafactual") - F.col("predicha_2018")).alias("composicion"),
+                        (F.col("predicha_2024") - F.col("contrafactual")).alias("comportamiento"))

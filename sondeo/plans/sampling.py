@@ -119,13 +119,19 @@ MODEL_SAMPLE_COLUMNS = [
 ]
 
 
-def model_sample(frame: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+#: Model columns that come from the optional table of school supply.
+SUPPLY_COLUMNS = ("razon_alumnos_escuelas", "ratio_nivel")
+
+
+def model_sample(frame: DataFrame, bounds: DataFrame | None = None, supply: bool = True) -> DataFrame:
     """Complete-case rows of the trimmed samples with every model column present.
 
     Ages up to 17 use the upper-secondary supply ratio and share; older
     cohorts use the higher-education pair, published as ``ratio_nivel`` and
-    ``pct_nivel``.
+    ``pct_nivel``. Without ``supply`` the two supply columns are left out and
+    not asked for.
     """
+    left_out = () if supply else SUPPLY_COLUMNS
     needed = SHARED_MODEL_COLUMNS + [
         "ratio_ems_ent", "ratio_superior_ent", "pct_prepa_o_mas", "pct_lic_o_mas"]
     rows = trimmed_cohort_sample(frame, bounds, keep=tuple(needed))
@@ -135,8 +141,8 @@ def model_sample(frame: DataFrame, bounds: DataFrame | None = None) -> DataFrame
             .withColumn("pct_nivel", F.when(young, F.col("pct_prepa_o_mas"))
                         .otherwise(F.col("pct_lic_o_mas"))))
     complete = reduce(lambda a, b: a & b,
-                      [F.col(c).isNotNull() for c in SHARED_MODEL_COLUMNS + ["ratio_nivel", "pct_nivel"]])
-    return rows.where(complete).select(*MODEL_SAMPLE_COLUMNS)
+                      [F.col(c).isNotNull() for c in SHARED_MODEL_COLUMNS + ["ratio_nivel", "pct_nivel"] if c not in left_out])
+    return rows.where(complete).select(*[c for c in MODEL_SAMPLE_COLUMNS if c not in left_out])
 
 
 def attendance_rate_by_cohort(frame: DataFrame) -> DataFrame:

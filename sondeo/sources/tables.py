@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,23 @@ class RawTables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
         self._files: dict[str, str] | None = None
+        self._listing = Lock()
 
     def fingerprint(self, name: str) -> str:
         """Changes when a file of the table is added, removed or written again ('' for a table without files)."""
-        if self._files is None:
-            there = [table_path(self.folder, t) for t in RAW_TABLES if exists(self.spark, table_path(self.folder, t))]
-            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
-                     .select("path", "length", "modificationTime")) if there else self.spark.createDataFrame([], "path string, length long, modificationTime timestamp")
+        with self._listing:
+            return (self._files or self._list()).get(name, "")
+
+    def _list(self) -> dict[str, str]:
+        there = [table_path(self.folder, t) for t in RAW_TABLES if exists(self.spark, table_path(self.folder, t))]
+        self._files = {}
+        if there:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there).select("path", "length", "modificationTime")
             table = F.coalesce(*[F.when(F.contains("path", F.lit(f"/{t}.parquet")), t) for t in RAW_TABLES])
             rows = files.groupBy(table.alias("tabla")).agg(
                 F.count("*"), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).collect()
             self._files = {r[0]: " ".join(map(str, r[1:])) for r in rows}
-        return self._files.get(name, "")
+        return self._files
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
