@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sondeo.llm.text import pieces
+from sondeo.llm.text import neutral_names, pieces
 from sondeo.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -160,7 +160,8 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str, least: float = 0.5) -> DataFrame:
     """Documents whose language the model can tell with a probability of ``least`` or more.
 
-    The model learns from the labels of the documents themselves.
+    The model learns from the labels of the documents themselves. Null texts
+    and texts without a letter go; repeated rows are judged alike.
     """
-    model = train(docs)
-    return identify(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
+    rows, columns = neutral_names(docs, "text")
+    return identify(rows, train(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*columns)

@@ -133,6 +133,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it, numbered by ``copy``."""
+    """The mixed corpus: each document as many times as the mix takes it, numbered by ``copy``.
+
+    All input columns stay; if one is called copy, the number is ``_copy``.
+    Null and empty texts have no words to take and go; repeated rows count each.
+    """
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number = f"_{number}"
     mixed = with_copies(docs, plan_mix(docs)).where("copies > 0")
-    return mixed.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return mixed.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number))

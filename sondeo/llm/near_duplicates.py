@@ -191,6 +191,10 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each class of near-duplicates."""
+    """One document, that of the smallest id, of each class of near-duplicates.
+
+    Rows that share a doc_id are one document and stay together; texts without a
+    word and rows without an id all stay.
+    """
     copies = stage(near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

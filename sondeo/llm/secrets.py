@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondeo.llm.text import neutral_names
 from sondeo.sources.tables import read_table
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -19,6 +20,8 @@ ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+#: Matches whose positions are added up together.
+BLOCK = 256
 
 #: Writing repeats its characters: two letters of a text agree with this probability,
 #: three with the next.
@@ -45,9 +48,20 @@ def _with_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
         return F.struct(end.alias("at"), F.array_append(found["spans"], F.struct(
             start.alias("start"), end.alias("end"), both["value"].alias("value"))).alias("spans"))
 
+    def placed(block: Column, at: Column) -> Column:
+        empty = F.struct(at.alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+        return F.aggregate(block, empty, add, lambda found: found["spans"])
+
+    # Appending copies an array, so lengths are first added up per block, then within each block.
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), F.col(values), lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-    return df.withColumn(name, F.aggregate(pairs, empty, add, lambda found: found["spans"])).drop(gaps, values)
+    df = df.withColumn(f"{name}_pairs", pairs)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(f"{name}_pairs") / BLOCK).cast("int")),
+                         lambda i: F.slice(f"{name}_pairs", i * BLOCK + 1, F.lit(BLOCK)))
+    df = df.withColumn(f"{name}_blocks", blocks)
+    ends = F.aggregate(f"{name}_blocks", F.array(F.lit(0)), lambda found, block: F.array_append(found, F.element_at(found, -1) + F.aggregate(
+        block, F.lit(0), lambda s, both: s + both["gap"] + F.length(both["value"]))))
+    spans = F.flatten(F.zip_with(f"{name}_blocks", F.slice(ends, 1, F.size(f"{name}_blocks")), placed))
+    return df.withColumn(name, spans).drop(gaps, values, f"{name}_pairs", f"{name}_blocks")
 
 
 def _upper_tail(z: Column) -> Column:
@@ -179,8 +193,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str, mark: str = "[SECRET]") -> DataFrame:
-    """The same documents with each secret replaced by ``mark``; spans that overlap share one mark."""
-    found = find_secrets(docs)
+    """The same documents with each secret replaced by ``mark``; spans that overlap share one mark.
+
+    A column ``n_chars`` follows the new text, all others stay. Null and empty
+    texts have no secret; repeated rows are treated alike.
+    """
+    rows, columns = neutral_names(docs, "text", "n_chars")
+    found = find_secrets(rows)
     done = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(s: Column, m: Column) -> Column:
@@ -194,4 +213,4 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str, mark: str = "[
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    return found.select(*columns)

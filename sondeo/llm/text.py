@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -49,6 +51,12 @@ class Powers:
 POWERS = Powers()
 
 
+def neutral_names(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with names that no operator uses for all columns but ``used``, and the columns that restore them."""
+    names = [c if c in used else f"c{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, docs.columns)]
+
+
 def prefix_hashes(symbols: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hashes`` reads the hash of any stretch."""
     up, _ = POWERS(len(symbols) + 1)
