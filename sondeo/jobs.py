@@ -20,6 +20,7 @@ from sondeo.plans import (
     census,
     comparison,
     descriptive,
+    distribution,
     households,
     income,
     load,
@@ -195,6 +196,19 @@ def attendance_rate_by_state_wave(spark: SparkSession, tables_dir: str) -> DataF
     return descriptive.attendance_rate_by_state_wave(_frame(spark, tables_dir, extra=("entidad",)))
 
 
+# Income distribution ------------------------------------------------------
+
+def income_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and share of each income decile per wave, and the Gini coefficient."""
+    return distribution.income_deciles(clean_tables(spark, tables_dir)["hogares"])
+
+
+def household_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What households of each income decile spend their money on, per wave."""
+    c = clean_tables(spark, tables_dir)
+    return distribution.household_budget(c["hogares"], c["gastos_hogar"])
+
+
 # Comparisons between waves -----------------------------------------------
 
 def wave_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,29 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
                   *[f"_b_{c}" for c in ["_pid", *group_cols]]))
 
 
+def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sums: tuple[str, ...],
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``{c}_before`` and ``{c}_total`` for each column of ``sums``: its sum over earlier rows and over all rows of the group.
+
+    ``order_col`` has each value once per group. As with ranks, a large group
+    spreads over many tasks: sums within a partition, plus those of the
+    partitions before it.
+    """
+    keys = [*group_cols, order_col]
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = stage(df.repartitionByRange(partitions, *keys).withColumn("_pid", F.spark_partition_id()), "running-totals")
+    across, inside = Window.partitionBy(*group_cols), Window.partitionBy("_pid", *group_cols).orderBy(order_col)
+    blocks = placed.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(c) for c in sums])
+    blocks = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *group_cols]], *[e for c in sums for e in (
+        (F.sum(c).over(across.orderBy("_pid")) - F.col(c)).alias(f"_{c}_start"), F.sum(c).over(across).alias(f"{c}_total"))])
+    same = reduce(lambda a, b: a & b, [placed[c].eqNullSafe(blocks[f"_b_{c}"]) for c in ["_pid", *group_cols]])
+    rows = placed.join(blocks, same)
+    for c in sums:
+        earlier = F.coalesce(F.sum(c).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        rows = rows.withColumn(f"{c}_before", F.col(f"_{c}_start") + earlier)
+    return rows.select(*df.columns, *[f"{c}_{part}" for c in sums for part in ("before", "total")])
+
+
 def ntile_from_rank(buckets: int, rank: str = "_rank", size: str = "_size") -> Column:
     """Bucket 1..buckets of a 0-based rank in a group of ``size`` rows.
 
