@@ -293,6 +293,11 @@ def attendance_change_decomposition(spark: SparkSession, tables_dir: str) -> Dat
     return models.change_decomposition(_model_sample(spark, tables_dir))
 
 
+def attendance_forecast_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the models of the earlier wave foretell attendance in the later one."""
+    return models.forecast_check(_model_sample(spark, tables_dir))
+
+
 def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates, samples and models in one run, stored; without school supply, so that every delivery can be analysed alike."""
     return analysis.full_analysis(analytic.wide_person_table(_derived(spark, tables_dir)), warehouse(spark, tables_dir))

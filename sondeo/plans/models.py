@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sondeo import presets
 from sondeo.functions.normal import normal_cdf
 from sondeo.operators.probit import ProbitModels, marginal_effects, two_sided_p
+from sondeo.operators.ranking import running_totals
 from sondeo.schemas import PK
 from sondeo.sources.sinks import stage
 
@@ -182,6 +183,18 @@ def linear_score(fit, levels: dict[str, list], numeric: tuple[str, ...] = preset
     return score
 
 
+def with_probability(sample: DataFrame, name: str, fits, levels: dict, sources: dict[tuple, tuple]) -> DataFrame:
+    """Add the fitted attendance probability of each row.
+
+    sources tells whose coefficients the rows of a cohort take; the rows of
+    other cohorts get NULL.
+    """
+    scores = {g: linear_score(fits[source], levels[source], numeric_terms(sample)) for g, source in sources.items()}
+    if not scores:
+        return sample.withColumn(name, F.lit(None).cast("double"))
+    return sample.withColumn("_score", _by_cohort(scores)).withColumn(name, normal_cdf("_score")).drop("_score")
+
+
 DECOMPOSITION_SCHEMA = ("edad_min int, edad_max int, observada_2018 double, observada_2024 double, predicha_2018 double, "
                         "predicha_2024 double, contrafactual double, composicion double, comportamiento double")
 
@@ -198,7 +211,7 @@ def change_decomposition(sample: DataFrame, waves: tuple[int, int] = presets.WAV
     """
     fixed = stage(sample, "model-sample")
     levels = factor_levels(fixed)
-    fits, numeric = fit_cohorts(fixed, levels), numeric_terms(fixed)
+    fits = fit_cohorts(fixed, levels)
     early, late = waves
     bands = []
     for band in sorted({(a, z) for _, a, z in presets.COHORTS}):
@@ -209,22 +222,58 @@ def change_decomposition(sample: DataFrame, waves: tuple[int, int] = presets.WAV
     if not bands:
         return fixed.sparkSession.createDataFrame([], DECOMPOSITION_SCHEMA)
 
-    def under(wave: int | None) -> Column:
-        """Each row's score with the coefficients of its own cohort, or of its age band in ``wave``."""
-        scores = {(w, *b): linear_score(fits[wave or w, *b], levels[wave or w, *b], numeric) for w in waves for b in bands}
-        return _by_cohort(scores)
-
     weight = F.col(presets.MODEL_WEIGHT)
 
     def mean(value: Column, wave: int) -> Column:
         here = F.when(F.col("anio") == wave, weight)
         return F.sum(here * value) / F.nullif(F.sum(here), F.lit(0.0))
 
-    rows = (fixed.withColumn("_own_score", under(None)).withColumn("_early_score", under(early))
-            .withColumn("_own", normal_cdf("_own_score")).withColumn("_early", normal_cdf("_early_score")))
+    sources = {(w, *b): (w, *b) for w in waves for b in bands}
+    rows = with_probability(fixed, "_own", fits, levels, sources)
+    rows = with_probability(rows, "_early", fits, levels, {g: (early, *g[1:]) for g in sources})
     seen, own = F.col(presets.MODEL_RESPONSE), F.col("_own")
-    means = rows.where(F.col("_own_score").isNotNull()).groupBy("edad_min", "edad_max").agg(
+    means = rows.where(F.col("_own").isNotNull()).groupBy("edad_min", "edad_max").agg(
         mean(seen, early).alias("observada_2018"), mean(seen, late).alias("observada_2024"),
         mean(own, early).alias("predicha_2018"), mean(own, late).alias("predicha_2024"), mean(F.col("_early"), late).alias("contrafactual"))
     return means.select("*", (F.col("contrafactual") - F.col("predicha_2018")).alias("composicion"),
                         (F.col("predicha_2024") - F.col("contrafactual")).alias("comportamiento"))
+
+
+FORECAST_SCHEMA = "edad_min int, edad_max int, filas bigint, auc_2018 double, brier_2018 double, auc_2024 double, brier_2024 double"
+
+
+def forecast_check(sample: DataFrame, waves: tuple[int, int] = presets.WAVES) -> DataFrame:
+    """How well the earlier wave's models foretell the later wave's attendance, next to the later models.
+
+    auc is the weighted share of pairs of an attending and a non-attending row
+    that the probability puts in the right order (ties count half), brier the
+    weighted mean squared error. Pairs are counted from running totals over the
+    sorted probabilities. An age band without an earlier fit is left out with a
+    warning; without a later fit its later values are NULL.
+    """
+    fixed = stage(sample, "model-sample")
+    levels, (early, late) = factor_levels(fixed), waves
+    fits = fit_cohorts(fixed, levels)
+    fitted = {g for g, f in fits.items() if f.ok}
+    bands = []
+    for band in sorted({(a, z) for _, a, z in presets.COHORTS}):
+        if (early, *band) not in fitted:
+            warnings.warn(f"ages {band[0]} to {band[1]} have no fitted model in {early}; left out", stacklevel=2)
+        elif (late, *band) in levels:
+            bands.append((late, *band))
+    if not bands:
+        return fixed.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    rows = with_probability(fixed, "p_2018", fits, levels, {g: (early, *g[1:]) for g in bands})
+    rows = with_probability(rows, "p_2024", fits, levels, {g: g for g in bands if g in fitted}).where("p_2018 IS NOT NULL")
+    y, w = F.col(presets.MODEL_RESPONSE), F.col(presets.MODEL_WEIGHT)
+    band = ["edad_min", "edad_max"]
+    long = rows.select(*band, w.alias("w"), y.alias("y"), F.explode(F.map_from_arrays(F.lit(["2018", "2024"]), F.array("p_2018", "p_2024"))).alias("modelo", "p"))
+    levels_of_p = long.where("p IS NOT NULL").groupBy(*band, "modelo", "p").agg(
+        F.sum(F.col("w") * F.col("y")).alias("yes"), F.sum(F.col("w") * (1 - F.col("y"))).alias("no"),
+        F.sum(F.col("w") * (F.col("p") - F.col("y")) ** 2).alias("error"))
+    ranked = running_totals(levels_of_p, [*band, "modelo"], "p", ("yes", "no"))
+    right = F.sum(F.col("yes") * (F.col("no_before") + F.col("no") / 2))
+    pairs, total = F.first("yes_total") * F.first("no_total"), F.first("yes_total") + F.first("no_total")
+    measured = ranked.groupBy(*band, "modelo").agg((right / F.nullif(pairs, F.lit(0.0))).alias("auc"), (F.sum("error") / F.nullif(total, F.lit(0.0))).alias("brier"))
+    found = measured.groupBy(*band).agg(*[F.max(F.when(F.col("modelo") == m, F.col(c))).alias(f"{c}_{m}") for m in ("2018", "2024") for c in ("auc", "brier")])
+    return rows.groupBy(*band).agg(F.count(F.lit(1)).alias("filas")).join(found, band)

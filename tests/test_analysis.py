@@ -54,6 +54,26 @@ def test_decomposition_follows_from_the_coefficients(spark):
     assert [tuple(r) for r in got] == [pytest.approx(want, abs=1e-9)]
 
 
+def test_forecasts_against_all_pairs(spark):
+    from pyspark.sql import functions as F
+
+    sample = _sample(spark).withColumn("factor", F.round("factor"))
+    with pytest.warns(UserWarning, match="ages 18 to 24"):
+        got = models.forecast_check(sample).collect()
+    levels = models.factor_levels(sample)
+    fits = models.fit_cohorts(sample, levels)
+    late = (2024, 15, 17)
+    want = [15, 17, 400]
+    for source in ((2018, 15, 17), late):
+        rows = models.with_probability(sample, "p", fits, levels, {late: source}).where("p IS NOT NULL").collect()
+        yes, no = ([r for r in rows if r.asis_esc_bin == k] for k in (1, 0))
+        right = sum(a.factor * b.factor * (1.0 if a.p > b.p else 0.5 if a.p == b.p else 0.0) for a in yes for b in no)
+        weights = [sum(r.factor for r in part) for part in (yes, no)]
+        want += [right / (weights[0] * weights[1]), sum(r.factor * (r.p - r.asis_esc_bin) ** 2 for r in rows) / sum(weights)]
+    assert [tuple(r) for r in got] == [(15, 17, 400, *(pytest.approx(w) for w in want[3:]))]
+    assert got[0].auc_2018 > 0.6
+
+
 def test_no_band_with_both_fits(spark):
     with pytest.warns(UserWarning):
         assert models.change_decomposition(_sample(spark, waves=(2018,))).count() == 0
