@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sondeo.sources.sinks import stage
 from sondeo.sources.tables import read_table
 
-#: Filters whose verdict needs only the text; the last filter, E, finds copies.
+#: Filters that need only the text; the last filter, E, finds copies.
 TEXT_FILTERS = "ABCD"
 FILTERS = TEXT_FILTERS + "E"
 ALL = (1 << len(FILTERS)) - 1
