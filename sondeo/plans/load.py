@@ -44,6 +44,19 @@ REPORT = "tabla string, anio int, leidas bigint, cargadas bigint, rechazadas big
 RULES = 1
 
 
+#: Derived tables with the clean tables each is made from.
+DERIVED = {
+    "households": ("viviendas", "hogares", "gastos_hogar"),
+    "persons": ("poblacion",),
+    "head_spouse": ("poblacion",),
+    "income": ("ingresos", "gastos_persona"),
+    "peer_wages": ("viviendas", "hogares", "poblacion", "ingresos"),
+    "state_indicators": ("censo_2020",),
+}
+ANALYTIC = "analytic_table"
+SOURCES = DERIVED | {ANALYTIC: LOAD_ORDER}
+
+
 def _digest(*parts) -> str:
     return hashlib.sha1(repr((RULES, *parts)).encode()).hexdigest()
 
@@ -99,9 +112,10 @@ class Warehouse:
     def derived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/derived/{name}/{self.derived_info(name)['carpeta']}")
 
-    def store_derived(self, name: str, df: DataFrame, source: str | None = None) -> DataFrame:
-        """Replace a derived table and return it as stored; ``source`` is the digest of what it came from."""
+    def store_derived(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a derived table and return it as stored."""
         table, counted = self._derived_table(name), Observation()
+        source = _origin(self, SOURCES[name]) if name in SOURCES else None
         folder = table.new_folder()
         df.observe(counted, F.count(F.lit(1)).alias("filas")).write.parquet(f"{table.path}/{folder}")
         table.publish(lambda _: {"carpeta": folder, "filas": counted.get["filas"], "origen": source})
@@ -287,18 +301,6 @@ class StoredSurvey:
         return Loaded(name, self[name], self.wh.quarantine(name))
 
 
-#: Derived tables with the clean tables each is made from.
-DERIVED = {
-    "households": ("viviendas", "hogares", "gastos_hogar"),
-    "persons": ("poblacion",),
-    "head_spouse": ("poblacion",),
-    "income": ("ingresos", "gastos_persona"),
-    "peer_wages": ("viviendas", "hogares", "poblacion", "ingresos"),
-    "state_indicators": ("censo_2020",),
-}
-ANALYTIC = "analytic_table"
-
-
 def refresh_derived(wh: Warehouse, only_changed: bool = False) -> dict[str, bool]:
     """Store the intermediate tables, then the analytic table built from the stored ones.
 
@@ -308,11 +310,10 @@ def refresh_derived(wh: Warehouse, only_changed: bool = False) -> dict[str, bool
     fresh, written = analytic.derive(wh, wh.clean("censo_2020")), {}
 
     def build(name: str) -> None:
-        origin = _origin(wh, DERIVED.get(name, LOAD_ORDER))
-        written[name] = not only_changed or wh.derived_info(name).get("origen") != origin
+        written[name] = not only_changed or wh.derived_info(name).get("origen") != _origin(wh, SOURCES[name])
         if written[name]:
             df = getattr(fresh, name) if name != ANALYTIC else analytic.analytic_table(analytic.Derived(*[wh.derived(n) for n in DERIVED]))
-            wh.store_derived(name, df, origin)
+            wh.store_derived(name, df)
 
     _together(wh.spark, build, list(DERIVED))
     build(ANALYTIC)

@@ -109,6 +109,7 @@ def test_refresh_rebuilds_only_what_changed(spark, delivery):
     rows = spark.createDataFrame(whole.collect(), whole.schema)
     _replace(whole.where("NOT split(trim(id_persona), '[.]')[0] LIKE '%1'"), path)
     load.full_refresh(RawTables(spark, delivery), wh)
+    wh.store_derived("state_indicators", wh.derived("state_indicators"))  # as a job on the same tables does
     assert not any(r.rehecha for r in load.refresh_changed(RawTables(spark, delivery), wh).collect())
     rows.write.mode("overwrite").parquet(path)
     report = {r.tabla: r for r in load.refresh_changed(RawTables(spark, delivery), wh).collect()}
