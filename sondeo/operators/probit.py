@@ -3,9 +3,8 @@
 Several models (one per group, e.g. per cohort) are fitted together: each
 Newton step is one pass over the stored design rows that returns, per
 group, the score vector and the k x k information matrix (k is the number
-of terms, about twenty). SQL expressions give each row's residual and
-weights, NumPy multiplies the rows of a task in blocks, and Spark adds up
-the products of the tasks. Only those small sums reach the driver, where
+of terms, about twenty). NumPy computes and multiplies the rows of a task
+in blocks, and Spark adds up the products of the tasks. Only those small sums reach the driver, where
 the k x k systems are solved; a large group or cluster costs no more than
 a small one.
 
@@ -28,13 +27,13 @@ import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondeo.functions.normal import pdf_sql, upper_tail_sql
 from sondeo.sources.sinks import stage
 
 log = logging.getLogger(__name__)
@@ -77,25 +76,75 @@ class ProbitFit:
         return self.sum_wy * math.log(p) + (self.sum_w - self.sum_wy) * math.log(1.0 - p)
 
 
-def _products(width: int) -> Callable:
-    """Sums over the rows of a task, per group: scalars, lineal' x, and x' (peso x)."""
+@dataclass
+class _Rows:
+    """Design rows of one group in a batch, with their fitted values at some coefficients."""
+
+    x: np.ndarray
+    y: np.ndarray
+    w: np.ndarray
+    eta: np.ndarray
+    mu: np.ndarray
+    mu1: np.ndarray
+    phi: np.ndarray
+    lam: np.ndarray
+
+
+def _fitted(batch: pa.RecordBatch, betas: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, _Rows]]:
+    """(group, its rows in the batch, their values) for each group with coefficients."""
+    group, y, w = (batch.column(c).to_numpy() for c in ("_g", "_y", "_w"))
+    x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1) if batch.num_rows else None
+    for g in set(group.tolist()) & betas.keys():
+        here = np.flatnonzero(group == g)
+        eta = x[here] @ betas[g]
+        tail = np.fromiter(map(math.erfc, np.abs(eta) / math.sqrt(2.0)), float, len(eta)) / 2.0
+        mu, mu1 = (np.maximum(np.where(up, 1.0 - tail, tail), PROB_FLOOR) for up in (eta > 0, eta <= 0))
+        phi = np.exp(-eta * eta / 2.0) / math.sqrt(2.0 * math.pi)
+        lam = y[here] * phi / mu - (1.0 - y[here]) * phi / mu1
+        yield g, here, _Rows(x[here], y[here], w[here], eta, mu, mu1, phi, lam)
+
+
+def _sums_of(betas: dict[int, np.ndarray], values: Callable[[_Rows], tuple[list, list, np.ndarray]]) -> Callable:
+    """Sums over the rows of a task, per group: scalars, x times each linear weight, and x' (weight x)."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            group, weight = (batch.column(c).to_numpy() for c in ("grupo", "peso"))
-            scalars, linear, x = (batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("escalares", "lineal", "x"))
-            for g in np.unique(group):
-                here = group == g
-                xs = x[here]
-                sums = np.concatenate([scalars[here].sum(axis=0), (linear[here].T @ xs).ravel(), (xs.T @ (weight[here, None] * xs)).ravel()])
+            for g, _, r in _fitted(batch, betas):
+                scalars, linear, weight = values(r)
+                sums = np.concatenate([[v.sum() for v in scalars], *(v @ r.x for v in linear), (r.x.T @ (weight[:, None] * r.x)).ravel()])
                 total[g] = total.get(g, 0.0) + sums
-        yield pa.RecordBatch.from_pydict({"grupo": pa.array([int(g) for g in total], pa.int32()),
-                                          "sumas": pa.array(list(total.values()), pa.list_(pa.float64()))})
+        yield pa.RecordBatch.from_pydict({"_g": pa.array(list(total), pa.int32()), "sumas": pa.array(list(total.values()), pa.list_(pa.float64()))})
     return add_up
 
 
+def _scores(betas: dict[int, np.ndarray]) -> Callable:
+    """The score vector of each row with its cluster."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for g, here, r in _fitted(batch, betas):
+                yield pa.RecordBatch.from_pydict({"_g": pa.array(np.full(len(here), g), pa.int32()), "_cl": batch.column("_cl").take(pa.array(here)),
+                                                  "s": pa.array(list((r.w * r.lam)[:, None] * r.x), pa.list_(pa.float64()))})
+    return each
+
+
+def _likelihood(r: _Rows) -> np.ndarray:
+    return r.w * (r.y * np.log(r.mu) + (1.0 - r.y) * np.log(r.mu1))
+
+
+def _observed_step(r: _Rows):
+    return [_likelihood(r)], [r.w * r.lam], r.w * r.lam * (r.lam + r.eta)
+
+
+def _expected_step(r: _Rows):
+    return [_likelihood(r)], [r.w * r.lam], r.w * r.phi * r.phi / (r.mu * r.mu1)
+
+
+def _final_sums(r: _Rows):
+    off = r.y - r.mu
+    scalars = [_likelihood(r), r.w * off * off / (r.mu * r.mu1), r.w, r.w * r.y, np.ones(len(r.y)), r.phi, r.w * r.phi, (np.abs(off) > 1e-10).astype(float)]
+    return scalars, [r.phi * r.eta, r.w * r.phi * r.eta], r.w * r.lam * (r.lam + r.eta)
+
+
 class ProbitModels:
     """Fit weighted probits for several groups of one design DataFrame.
 
@@ -115,64 +164,48 @@ class ProbitModels:
         self.max_iter, self.tol, self.fisher_steps = max_iter, tol, fisher_steps
         # Every step rescans these rows: write them once so each step plans
         # a plain scan and a lost executor does not replay the upstream job.
-        self.design = stage(design.select(*group_cols, F.col(response).cast("double").alias("_y"),
+        number = F.coalesce(*[F.when(reduce(lambda a, b: a & b, [F.col(c) == v for c, v in zip(group_cols, g)]), i) for g, i in self._index.items()], F.lit(-1))
+        self.design = stage(design.select(*group_cols, number.cast("int").alias("_g"), F.col(response).cast("double").alias("_y"),
                                           F.col(weight).cast("double").alias("_w"),
                                           F.col(cluster).alias("_cl"), F.col("x"))
                             .where("_y IS NOT NULL AND _w IS NOT NULL"), "probit-design")
 
-    # -- expressions -----------------------------------------------------
-    def _coefficients(self, betas: dict[tuple, np.ndarray]) -> DataFrame:
-        """One row per group with its number and coefficient array (zero padded to the widest group).
-
-        The coefficients travel as data through a broadcast join rather than
-        as literals in the expression, so every Newton step runs the same
-        generated code and compiles it once.
-        """
-        rows = [(*g, self._index[g], [float(v) for v in b] + [0.0] * (self.width - len(b))) for g, b in betas.items()]
-        types = {f.name: f.dataType.simpleString() for f in self.design.schema.fields}
-        schema = ", ".join(f"{c} {types[c]}" for c in self.group_cols) + ", grupo int, _b array<double>"
-        return self.design.sparkSession.createDataFrame(rows, schema)
-
-    def _rows_sql(self) -> str:
-        """SQL over ``{design}`` and ``{coef}``: per-row eta, Phi, 1 - Phi, phi and lambda."""
-        floor = f"{PROB_FLOOR!r}D"
-        lin = " + ".join(f"d.x[{i}] * c._b[{i}]" for i in range(self.width))
-        on = " AND ".join(f"d.{c} = c.{c}" for c in self.group_cols)
-        return f"""
-            SELECT *, _y * _phi / _mu - (1.0D - _y) * _phi / _mu1 AS _lam FROM (
-              SELECT *,
-                greatest(CASE WHEN _eta > 0 THEN 1.0D - _q ELSE _q END, {floor}) AS _mu,
-                greatest(CASE WHEN _eta > 0 THEN _q ELSE 1.0D - _q END, {floor}) AS _mu1,
-                {pdf_sql("_eta")} AS _phi
-              FROM (
-                SELECT *, {upper_tail_sql("_a")} AS _q FROM (
-                  SELECT *, abs(_eta) AS _a FROM (
-                    SELECT /*+ BROADCAST(c) */ d.*, c.grupo, {lin} AS _eta
-                    FROM {{design}} d JOIN {{coef}} c ON {on}))))"""
-
-    def _sums(self, rows_sql: str, betas: dict[tuple, np.ndarray], scalars: list[str], linear: list[str], weight: str, x: str = "x") -> dict:
-        """Per group: the sums of the scalars, of x times each linear weight, and of weight x x'."""
-        rows = self.design.sparkSession.sql(
-            f"SELECT grupo, array({', '.join(scalars)}) AS escalares, array({', '.join(linear)}) AS lineal, "
-            f"CAST({weight} AS double) AS peso, {x} AS x FROM ({rows_sql})", design=self.design, coef=self._coefficients(betas))
-        parts = rows.mapInArrow(_products(self.width), "grupo int, sumas array<double>")
+    # -- sums ---------------------------------------------------------------
+    def _padded(self, betas: dict[tuple, np.ndarray]) -> dict[int, np.ndarray]:
+        return {self._index[g]: np.pad(b, (0, self.width - len(b))) for g, b in betas.items()}
+
+    def _sums(self, betas: dict[tuple, np.ndarray], values: Callable, n: int = 1) -> dict[tuple, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per group: the sums of the n scalars, of x times each linear weight, and of weight x x'."""
+        parts = self.design.select("_g", "_y", "_w", "x").mapInArrow(_sums_of(self._padded(betas), values), "_g int, sumas array<double>")
         sums: dict[int, dict[int, float]] = {}
-        for r in parts.select("grupo", F.posexplode("sumas")).groupBy("grupo", "pos").agg(F.sum("col").alias("suma")).collect():
-            sums.setdefault(r["grupo"], {})[r["pos"]] = r["suma"]
+        for r in parts.select("_g", F.posexplode("sumas")).groupBy("_g", "pos").agg(F.sum("col").alias("suma")).collect():
+            sums.setdefault(r["_g"], {})[r["pos"]] = r["suma"]
         out, k = {}, self.width
         for g in betas:
-            if self._index[g] in sums:
-                found = sums[self._index[g]]
-                flat = np.array([found[i] for i in range(len(found))])
-                n, m, kk = len(scalars), len(linear), len(self.terms[g])
-                out[g] = (flat[:n], flat[n:n + m * k].reshape(m, k)[:, :kk], flat[n + m * k:].reshape(k, k)[:kk, :kk])
+            found = sums[self._index[g]]
+            flat, kk = np.array([found[i] for i in range(len(found))]), len(self.terms[g])
+            linear = flat[n:len(flat) - k * k].reshape(-1, k)
+            out[g] = flat[:n], linear[:, :kk], flat[len(flat) - k * k:].reshape(k, k)[:kk, :kk]
         return out
 
     def _step_sums(self, betas, observed: bool) -> dict[tuple, dict]:
-        curvature = "_lam * (_lam + _eta)" if observed else "_phi * _phi / (_mu * _mu1)"
-        sums = self._sums(self._rows_sql(), betas, ["_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))"], ["_w * _lam"], f"_w * {curvature}")
+        sums = self._sums(betas, _observed_step if observed else _expected_step)
         return {g: {"ll": scalars[0], "grad": linear[0], "info": info} for g, (scalars, linear, info) in sums.items()}
 
+    def _cluster_products(self, betas: dict[tuple, np.ndarray]) -> dict[tuple, tuple[int, np.ndarray]]:
+        """Per group: the number of clusters, and the sum of the outer products of their scores."""
+        cluster = self.design.schema["_cl"].dataType.simpleString()
+        rows = self.design.select("_g", "_y", "_w", "x", "_cl").mapInArrow(_scores(self._padded(betas)), f"_g int, _cl {cluster}, s array<double>")
+        k = self.width
+        sums = rows.groupBy("_g", "_cl").agg(*[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(k)])
+        products = sums.groupBy("_g").agg(F.count("_cl").alias("n"), *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")) for i in range(k) for j in range(i, k)])
+        out = {}
+        for r in products.collect():
+            b = np.zeros((k, k))
+            b[np.triu_indices(k)] = r[2:]
+            out[r["_g"]] = r["n"], b + np.triu(b, 1).T
+        return {g: (out[self._index[g]][0], out[self._index[g]][1][:len(self.terms[g]), :len(self.terms[g])]) for g in betas}
+
     # -- fitting ----------------------------------------------------------
     def _start(self, group: tuple, first: dict) -> np.ndarray:
         b = np.zeros(len(self.terms[group]))
@@ -252,17 +285,9 @@ class ProbitModels:
 
     def _finish(self, fits: dict[tuple, ProbitFit], betas: dict[tuple, np.ndarray]) -> None:
         """Covariance, fit statistics and marginal-effect sums at the estimates."""
-        stats = self._sums(
-            self._rows_sql(), betas,
-            ["_w * (_y * ln(_mu) + (1.0D - _y) * ln(_mu1))", "_w * (_y - _mu) * (_y - _mu) / (_mu * _mu1)", "_w", "_w * _y", "1.0D",
-             "_phi", "_w * _phi", "CASE WHEN abs(_y - _mu) > 1e-10D THEN 1.0D ELSE 0.0D END"],
-            ["_phi * _eta", "_w * _phi * _eta"], "_w * _lam * (_lam + _eta)")
-        # Cluster scores: summed per (group, cluster), then their outer products per group.
-        scores = ", ".join(f"sum(_w * _lam * x[{i}])" for i in range(self.width))
-        clusters = self._sums(f"SELECT grupo, _cl, array({scores}) AS _s FROM ({self._rows_sql()}) GROUP BY grupo, _cl", betas,
-                              ["CASE WHEN _cl IS NULL THEN 0.0D ELSE 1.0D END"], ["0.0D"], "1.0D", x="_s")
+        stats, clusters = self._sums(betas, _final_sums, n=8), self._cluster_products(betas)
         for g in betas:
-            f, (scalars, linear, hess), ((n_clusters,), _, b) = fits[g], stats[g], clusters[g]
+            f, (scalars, linear, hess), (n_clusters, b) = fits[g], stats[g], clusters[g]
             kk = len(f.terms)
             f.loglik, f.pearson, f.sum_w, f.sum_wy = map(float, scalars[:4])
             f.n, f.clusters = int(scalars[4]), int(n_clusters)
