@@ -27,6 +27,8 @@ from sondeo.sources.tables import read_table
 SHINGLE = 5
 #: 16 bands of 4: a pair at similarity 0.8 is proposed with probability 0.9998.
 BANDS, ROWS = 16, 4
+#: Counters that tell frequent shingles from rare ones.
+SLOTS = 1 << 20
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,14 +134,106 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*map(batch.column, ends), pa.array(found, pa.float64())], names=[*ends, "similarity"])
 
 
+def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(row, code) of all members of a batch."""
+    raw = batch.column("members").cast(pa.large_binary())
+    bounds = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
+    codes = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]].view("<u4")
+    return np.repeat(np.arange(len(raw)), np.diff(bounds) // 4), codes
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in pieces(batches, "members"):
+        total += np.bincount(_codes(batch)[1] % SLOTS, minlength=SLOTS)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"slot": pa.array(at, pa.int32()), "n": pa.array(total[at])})
+
+
+def _rarest(frequency: np.ndarray, least: float):
+    """The rarest members of each document, as many as a partner must share one of."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "members"):
+            row, code = _codes(batch)
+            order = np.lexsort((code, frequency[code % SLOTS], row))
+            size = np.bincount(row, minlength=batch.num_rows)
+            place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+            kept = place <= (1 - least) * size[row] + 1e-6
+            row, code, place = row[kept], code[order][kept], place[kept]
+            yield pa.RecordBatch.from_pydict({
+                "code": pa.array(code.view(np.int32)), "doc_id": batch.column("doc_id").take(pa.array(row)),
+                "root": batch.column("root").take(pa.array(row)), "size": pa.array(size[row]), "place": pa.array(place)})
+    return pick
+
+
+def _linked(pairs: DataFrame, members: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Compares pairs (a, b, a_root, b_root) by their multisets; returns them, and (root, merged) for classes that links join."""
+    pairs = stage(pairs.groupBy("a", "b").agg(F.max("a_root").alias("a_root"), F.max("b_root").alias("b_root")), "pairs")
+    links = stage(
+        pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("one")), "a")
+        .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("two")), "b")
+        .mapInArrow(_compare, "a long, b long, a_root long, b_root long, similarity double")
+        .where(F.col("similarity") >= least).select("a_root", "b_root").distinct(), "links")
+    return pairs, components(links, "a_root", "b_root").select(F.col("id").alias("root"), F.col("root").alias("merged"))
+
+
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    names = [F.coalesce("merged", "root").alias("root") if c == "root" else F.col(c) for c in rows.columns]
+    return rows.join(merged, "root", "left").select(*names)
+
+
+def _ordered(one: str, two: str) -> list[F.Column]:
+    """Columns a, b, a_root, b_root of a pair of structs, the smaller id first."""
+    ends = F.array_sort(F.array(*(F.struct(F.col(f"{x}.doc_id").alias("id"), F.col(f"{x}.root").alias("root")) for x in (one, two))))
+    return [ends[0].id.alias("a"), ends[1].id.alias("b"), ends[0].root.alias("a_root"), ends[1].root.alias("b_root")]
+
+
+def _rest_merged(undecided: DataFrame, members: DataFrame, least: float) -> list[DataFrame]:
+    """Finds every link between different classes of ``undecided`` (doc_id, root, members); returns the merges in turn.
+
+    Members are put in one order, rare ones first. Where two documents first
+    meet in that order, what follows in either bounds what they can share, so
+    only pairs that can still reach ``least`` there are compared. The order
+    comes from counts in a fixed number of slots; it decides how many pairs
+    are compared, never which links are found.
+    """
+    counts = undecided.mapInArrow(_count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counts["slot"]] = counts["n"]
+    rare = stage(undecided.mapInArrow(_rarest(frequency, least), "code int, doc_id long, root long, size long, place long"), "rare")
+    row = F.struct((F.col("place") / F.col("size")).alias("depth"), "doc_id", "size", "place", "root")
+
+    def mixed_groups(rows: DataFrame) -> DataFrame:
+        """All rows whose member is found in several classes, beside the row where it comes first."""
+        groups = rows.groupBy("code").agg(F.min(row).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
+        return rows.join(groups.where("low < high").select("code", "pivot"), "code").select("code", row.alias("one"), "pivot")
+
+    def can_match(one: str, two: str) -> F.Column:
+        left = F.least(*(F.col(f"{x}.size") - F.col(f"{x}.place") for x in (one, two)))
+        return (F.col(f"{one}.root") != F.col(f"{two}.root")) & (
+            left + 1e-6 >= least / (1 + least) * (F.col(f"{one}.size") + F.col(f"{two}.size")))
+
+    # Documents with few rare members lie in the middle of their group and join most of it.
+    central = mixed_groups(rare).where(can_match("one", "pivot")).select(*_ordered("one", "pivot"))
+    compared, first = _linked(central, members, least)
+    # What is still apart meets the others directly; members of the pivot's class don't meet each other.
+    apart = stage(mixed_groups(_renamed(rare, first)).select("code", "one", (F.col("one.root") != F.col("pivot.root")).alias("outside")), "apart")
+    shorter = (apart.where(F.col("one.place") <= (1 - least) / (1 + least) * F.col("one.size") + 1e-6)
+               .select("code", "one", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("outside")))
+    met = (shorter.join(apart.withColumnRenamed("one", "two"), ["code", "outside"])
+           .where("struct(one.size, one.doc_id) < struct(two.size, two.doc_id)").where(can_match("one", "two")))
+    _, second = _linked(met.select(*_ordered("one", "two")).join(compared, ["a", "b"], "left_anti"), members, least)
+    return [first, second]
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for every row; the class is named by its smallest doc_id.
 
     Documents with the same shingles are one before any search. In each band
     bucket one document, the pivot, is compared with the others, so a bucket
-    of n documents costs n comparisons. Where buckets still hold several
-    classes, each later round draws a pivot from another one, until a round
-    finds no further link.
+    of n documents costs n comparisons. Documents of buckets that then still
+    hold several classes are searched for all remaining links, see
+    ``_rest_merged``.
     Texts without a word and rows without an id are alone.
     """
     docs = docs.select("doc_id", "text")
@@ -148,39 +242,23 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     firsts = named.groupBy("same").agg(F.min("doc_id").alias("first"))
     leaders = named.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
     buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("bucket")
-    crowded = stage(buckets.join(shared, "bucket").withColumn("root", F.col("doc_id")), "buckets")
+    pivots = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high")).where("pivot < high").drop("high")
+    crowded = stage(buckets.join(pivots, "bucket"), "buckets")
     members = stage(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
                     .mapInArrow(_members, "doc_id long, members binary"), "members")
 
-    tested, turn = None, 0
-    while True:
-        rank = F.struct(F.xxhash64("root", "bucket", F.lit(turn)), F.xxhash64("doc_id", F.lit(turn))) if turn else F.col("doc_id")
-        pivots = (crowded.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "root")).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low < high").select("bucket", F.col("p.doc_id").alias("pivot"), F.col("p.root").alias("pivot_root")))
-        met = crowded.join(pivots, "bucket").where("root != pivot_root")
-        ends = F.array_sort(F.array(F.struct(F.col("pivot").alias("id"), F.col("pivot_root").alias("root")), F.struct(F.col("doc_id").alias("id"), "root")))
-        pairs = met.select(ends.alias("e")).selectExpr("e[0].id AS a", "e[1].id AS b", "e[0].root AS a_root", "e[1].root AS b_root", "false AS done")
-        if tested is not None:
-            pairs = pairs.unionByName(tested)
-        pairs = pairs.groupBy("a", "b").agg(F.max("a_root").alias("a_root"), F.max("b_root").alias("b_root"), F.max("done").alias("done")).where("NOT done").drop("done")
-        pairs = stage(pairs, "pairs")  # later rounds have few, and their size then decides how they are joined
-        compared = stage(
-            pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("one")), "a")
-            .join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("two")), "b")
-            .mapInArrow(_compare, "a long, b long, a_root long, b_root long, similarity double"), "compared")
-        links = compared.where(F.col("similarity") >= least)
-        if links.isEmpty():
-            break
-        done = compared.selectExpr("a", "b", "a_root", "b_root", "true AS done")
-        tested = done if tested is None else tested.unionByName(done)
-        # Classes found so far are the nodes now, so each round searches its new links only.
-        merged = components(links, "a_root", "b_root").select(F.col("id").alias("root"), F.col("root").alias("merged"))
-        crowded = stage(crowded.join(merged, "root", "left").select("bucket", "doc_id", F.coalesce("merged", "root").alias("root")), "buckets")
-        turn += 1
-
-    roots = crowded.select(F.col("doc_id").alias("first"), "root").distinct()
-    classes = firsts.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("first"))
+    pairs = crowded.where("doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b", "pivot AS a_root", "doc_id AS b_root")
+    _, merged = _linked(pairs, members, least)
+    crowded = stage(_renamed(crowded.select("bucket", "doc_id", F.col("doc_id").alias("root")), merged), "buckets")
+    mixed_buckets = crowded.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_docs = crowded.join(mixed_buckets, "bucket", "left_semi").select("doc_id", "root").distinct()
+    undecided = stage(members.join(open_docs, "doc_id"), "undecided")
+    roots = crowded.select("doc_id", "root").distinct()
+    if not undecided.isEmpty():
+        for merged in _rest_merged(undecided, members, least):
+            roots = _renamed(roots, merged)
+
+    classes = firsts.join(roots.withColumnRenamed("doc_id", "first"), "first", "left").select("same", F.coalesce("root", "first").alias("first"))
     return (signed.select("doc_id", "same").join(classes, "same", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("class_id")))
 
