@@ -197,9 +197,9 @@ def _rest_merged(undecided: DataFrame, members: DataFrame, least: float) -> list
     comes from counts in a fixed number of slots; it decides how many pairs
     are compared, never which links are found.
     """
-    counts = undecided.mapInArrow(_count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = undecided.mapInArrow(_count_slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(SLOTS, np.int64)
-    frequency[counts["slot"]] = counts["n"]
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     rare = stage(undecided.mapInArrow(_rarest(frequency, least), "code int, doc_id long, root long, size long, place long"), "rare")
     row = F.struct((F.col("place") / F.col("size")).alias("depth"), "doc_id", "size", "place", "root")
 
