@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.plans.ingest import Loaded, classify, normalize_censo
+from sondeo.plans.ingest import Loaded, classify, flag_repeats, normalize_censo
 from sondeo.schemas import CENSO, SPECS
 from sondeo.streaming.batches import ChangeLog
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
     """Each row once, with the first batch that brought it; conflicting rows all stay."""
-    return rows.groupBy(*CENSO.fieldNames()).agg(F.min("lote").alias("lote"))
+    names = CENSO.fieldNames()
+    flagged = flag_repeats(rows, names)
+    again = flagged.where("_again IS NOT NULL").groupBy(*names).agg(F.min("lote").alias("lote"))
+    return flagged.where("_again IS NULL").select(*names, "lote").unionByName(again)
 
 
 class CensusStream:
@@ -31,7 +34,7 @@ class CensusStream:
         self.log = ChangeLog(spark, f"{out_dir}/censo", CENSO, _distinct, merge_bytes)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(normalize_censo(batch).distinct(), batch_id)
+        self.log.append(_distinct(normalize_censo(batch).withColumn("lote", F.lit(batch_id).cast("long"))), batch_id)
 
     def run_available(self) -> None:
         stream = (self.spark.readStream.schema(CENSO)

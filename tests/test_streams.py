@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sondeo.streaming import census_stream
 from sondeo.plans.income import person_income
 from sondeo.plans.ingest import load
 from sondeo.schemas import CENSO, GASTOS_PERSONA, INGRESOS
@@ -79,3 +80,15 @@ def test_merges_keep_the_newest_rows_and_grow_apart(spark):
         merges.append(log.merged.current()["lote"])
     assert merges[0] == 0 and len(set(merges)) < 8  # each merge waits for as many changes as were merged before
     assert {r.k: r.v for r in log.rows().collect()} == {k: min(k, 11) for k in range(61)}
+
+
+def test_census_rows_that_occur_once_stay_where_they_are_read(spark):
+    part = F.spark_partition_id()
+    values = {"id_viv": F.lit("1"), "id_persona": F.col("id").cast("string"), "edad": part}
+    rows = spark.range(0, 30, numPartitions=3).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CENSO.fields], F.lit(0).cast("long").alias("lote"))
+    settled = census_stream._distinct(rows)
+    assert settled.where(F.col("edad") == part).count() == 30
+    twice = census_stream._distinct(rows.unionByName(rows.withColumn("lote", F.lit(1).cast("long")).withColumn("edad", F.lit(7))).unionByName(
+        rows.withColumn("lote", F.lit(2).cast("long")).withColumn("edad", F.lit(7))))
+    assert twice.groupBy("lote").count().orderBy("lote").collect() == [(0, 30), (1, 30)]
