@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeo.llm.text import byte_values, pieces, prefix_hashes, span_hashes, text_bytes, word_hashes, word_spans
-from sondeo.sources.sinks import stage
+from sondeo.sources.sinks import stage, staged
 from sondeo.sources.tables import read_table
 
 _POSITION = np.uint64((1 << 28) - 1)
@@ -113,19 +113,22 @@ def _opened(unit: Unit) -> Callable:
     return open_runs
 
 
-def repeated_windows(docs: DataFrame, unit: Unit) -> DataFrame:
-    """(row, doc_id, start, n, first): stretches of n windows of a text that occur elsewhere as well.
+def shared_runs(docs: DataFrame, unit: Unit) -> DataFrame:
+    """Runs (row, doc_id, start, n, content) that can hold a repeated window, with what is known of their key.
 
-    docs: doc_id, text and a hash ``row`` of both. first is the smallest
-    doc_id in which these windows start.
+    docs: doc_id, text and a hash ``row`` of both. ``copies`` counts the runs of
+    the key and ``first`` is their smallest doc_id; runs of a ``mixed`` key
+    differ, and those of a key that ``loops`` may repeat windows of their own.
     """
-    runs = stage(docs.mapInArrow(_runs(unit), "doc_id long, row long, start int, n int, core long, content long, loop boolean"), "runs")
-    keys = runs.groupBy("core").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.max("loop").alias("loops"),
-                                    (F.min("content") != F.max("content")).alias("mixed")).where("copies > 1 OR loops")
-    shared = stage(runs.drop("loop").join(keys, "core"), "shared-runs")
-    alike = shared.where("NOT mixed AND NOT loops").select("row", "doc_id", "start", "n", "first")
+    cut = docs.mapInArrow(_runs(unit), "doc_id long, row long, start int, n int, core long, content long, loop boolean")
+    with staged(cut, "runs") as runs:
+        keys = runs.groupBy("core").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.max("loop").alias("loops"),
+                                        (F.min("content") != F.max("content")).alias("mixed")).where("copies > 1 OR loops")
+        return stage(runs.drop("loop").join(keys, "core"), "shared-runs")
+
 
-    unlike = shared.where("mixed OR loops")
+def repeats_by_window(docs: DataFrame, unlike: DataFrame, unit: Unit) -> DataFrame:
+    """(row, doc_id, start, n, first) of the windows in ``unlike`` runs that occur more than once, counted one by one."""
     texts = unlike.groupBy("content").agg(F.min(F.struct("doc_id", "row", "start", "n")).alias("one"),
                                           F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     wanted = stage(texts.groupBy("one.row").agg(F.collect_list(F.struct("one.start", "one.n", "content", "first", "copies")).alias("wanted")), "open-runs")
@@ -135,10 +138,20 @@ def repeated_windows(docs: DataFrame, unit: Unit) -> DataFrame:
     # Neighbouring windows of a run with the same first document become one stretch.
     repeated = (windows.select("content", "at", "window").join(counted, "window").distinct()
                 .groupBy("content", "first").agg(F.array_sort(F.collect_set("at")).alias("at")))
-    opened = unlike.select("row", "doc_id", "start", "content").join(repeated, "content").select(
+    return unlike.select("row", "doc_id", "start", "content").join(repeated, "content").select(
         "row", "doc_id", F.explode("at").alias("at"), "start", "first").select(
         "row", "doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"), "first")
-    return alike.unionByName(opened)
+
+
+def repeated_windows(docs: DataFrame, unit: Unit) -> DataFrame:
+    """(row, doc_id, start, n, first): stretches of n windows of a text that occur elsewhere as well.
+
+    docs: doc_id, text and a hash ``row`` of both. first is the smallest
+    doc_id in which these windows start.
+    """
+    shared = shared_runs(docs, unit)
+    alike = shared.where("NOT mixed AND NOT loops").select("row", "doc_id", "start", "n", "first")
+    return alike.unionByName(repeats_by_window(docs, shared.where("mixed OR loops"), unit))
 
 
 def _covered(spans: pa.StructArray | None, n: int, length: int) -> np.ndarray:

@@ -1,16 +1,15 @@
-"""Strings that occur more than once in a corpus, found by sorting suffixes with a difference cover.
-
-Of each text, the suffixes at positions 1 and 2 modulo 3 are the sample. Their
-first 24 bytes are sorted as triples of eight-byte words, and the order gives
-each triple a name. Triples of names then stand for 72 bytes, and triples of
-those for 198. Whatever the distance of two positions, they meet the sample
-after the same 0, 1 or 2 bytes, so each suffix is merged in through the names
-of the sampled ones next to it and the two bytes that they leave out. Suffixes
-that agree in 200 bytes are neighbours in that order and have equal entries.
-
-Sampled suffixes whose name occurs once have no partner and leave the search at
-once; equal texts take part once. Every position of the other texts is a row
-of the first sort, about 40 bytes each: the price of an order of all suffixes.
+"""Strings that occur more than once in a corpus, found by sorting suffixes.
+
+An order of all suffixes of a corpus takes many times its size. Most suffixes
+have no partner, though, and those that agree in 200 bytes share a marker: the
+64 bytes of smallest hash among these 200. So each text is cut where the marker
+changes, and only stretches whose marker occurs again are searched, once for
+each different stretch. Spark brings those of a marker together. There their
+suffixes are sorted by 8 bytes, and by 16, 32, 64, 128 and 200 through the places
+that the shorter prefixes have in the order; repeated strings are neighbours.
+
+Markers with more stretches than a task should hold are settled by counting
+their strings one by one, spread over all tasks. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -22,86 +21,109 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.llm.repeats import TWO_HUNDRED_BYTES, without_spans
-from sondeo.llm.text import pieces, text_bytes
+from sondeo.llm.repeats import TWO_HUNDRED_BYTES, repeats_by_window, shared_runs, without_spans
+from sondeo.llm.text import pieces
 from sondeo.sources.sinks import stage
 from sondeo.sources.tables import read_table
 
 LENGTH = TWO_HUNDRED_BYTES.length
-WORD = 8
-#: Bytes named after each sort, and where the second and third part of its triples start.
-#: Starts among names are multiples of 3, so that they are in the sample again.
-DEPTHS = ((24, 8, 16), (72, 24, 48), (198, 72, 126))
-NAMED = DEPTHS[-1][0]
-ROWS_AT_ONCE = 1 << 19
+#: Distances at which sorted prefixes of 8 bytes are put together, up to LENGTH.
+STEPS = (8, 16, 32, 64, LENGTH - 128)
+#: Bytes sorted at once, and the most that the stretches of one marker may have for it.
+SORTED_AT_ONCE, MOST_BYTES = 1 << 21, 1 << 22
 
 
 def _words(raw: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as a number; signed numbers sort like the bytes."""
+    """The eight bytes from each position on as a number that sorts like them."""
     words = raw.astype(np.uint64)
     for width in (1, 2, 4):
         words = (words[:-width] << np.uint64(8 * width)) | words[width:]
-    return (words ^ np.uint64(1 << 63)).view(np.int64)
-
-
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, at, a, b, c, edge0, edge1, edge2) of each sampled suffix of 24 bytes or more.
-
-    edge k is what the named bytes leave out of the string that starts k bytes
-    earlier; null where no such string fits into the text.
+    return words
+
+
+def repeated_suffixes(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the suffixes at ``starts`` agree with another of them in LENGTH bytes."""
+    keys = _words(raw)
+    for step in STEPS:
+        places = np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+        keys = (places[:-step] << np.uint64(32)) | places[step:]
+    order = np.argsort(keys[starts])
+    same = np.diff(keys[starts][order]) == 0
+    repeated = np.zeros(len(starts), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    return repeated
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted stretches of each text."""
+    for batch in pieces(batches):
+        texts, wanted = batch.column("text").cast(pa.large_string()).cast(pa.large_binary()), batch.column("wanted")
+        runs = wanted.flatten()
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
+        views = [memoryview(t.as_buffer()) for t in texts]
+        found = [bytes(views[i][a:a + n + LENGTH - 1]) for i, a, n in zip(owner, runs.field("start").to_pylist(), runs.field("n").to_pylist())]
+        yield pa.RecordBatch.from_pydict({"core": runs.field("core"), "content": runs.field("content"),
+                                          "copies": runs.field("copies"), "stretch": pa.array(found, pa.binary())})
+
+
+def _whole_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by marker in tables of about SORTED_AT_ONCE bytes that split no marker."""
+    held, size = [], 0
+    for batch in pieces(batches, "stretch", SORTED_AT_ONCE):
+        held.append(batch)
+        size += batch.column("stretch").nbytes
+        if size >= SORTED_AT_ONCE:
+            table = pa.Table.from_batches(held)
+            cores = table.column("core").to_numpy()
+            cut = int(np.argmax(cores == cores[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).to_batches()
+            size = sum(b.column("stretch").nbytes for b in held) if cut else 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(content, at, n): n strings in a row, from byte ``at`` of the stretch, that occur more than once."""
+    for table in _whole_markers(batches):
+        stretches = table.column("stretch").to_pylist()
+        sizes = np.array([len(s) for s in stretches])
+        windows, ends = sizes - LENGTH + 1, np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(sizes)), windows)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        repeated = repeated_suffixes(np.frombuffer(b"".join(stretches), np.uint8), (ends - sizes)[owner] + at)
+        repeated |= table.column("copies").to_numpy()[owner] > 1
+        first = np.flatnonzero(repeated & ((at == 0) | ~np.append(False, repeated[:-1])))
+        last = np.flatnonzero(repeated & ((at == windows[owner] - 1) | ~np.append(repeated[1:], False)))
+        yield pa.RecordBatch.from_pydict({
+            "content": pa.array(table.column("content").to_numpy()[owner[first]]),
+            "at": pa.array(at[first].astype(np.int32)), "n": pa.array((last - first + 1).astype(np.int32))})
+
+
+def repeated_strings(docs: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
+    """(row, start, n): n strings of 200 bytes in a row, from byte ``start`` on, that also start elsewhere.
+
+    docs: doc_id, text and a hash ``row`` of both. Markers whose different
+    stretches have more than most_bytes are counted string by string.
     """
-    for batch in pieces(batches, most_bytes=1 << 20):
-        raw, bounds = text_bytes(batch.column("text"))
-        for i, row in enumerate(batch.column("row").to_pylist()):
-            text = raw[bounds[i]:bounds[i + 1]]
-            if len(text) < LENGTH:
-                continue
-            words, padded = _words(text), np.concatenate([np.zeros(2, np.int32), text, np.zeros(LENGTH, np.int32)])
-            sampled = np.arange(len(text) - DEPTHS[0][0] + 1)
-            sampled = sampled[sampled % 3 > 0]
-            for at in np.split(sampled, range(ROWS_AT_ONCE, len(sampled), ROWS_AT_ONCE)):
-                columns = {"row": pa.array(np.full(len(at), row, np.int64)), "at": pa.array(at.astype(np.int32))}
-                columns |= {name: pa.array(words[at + k * WORD]) for k, name in enumerate("abc")}
-                for k in range(3):
-                    start = at - k
-                    left_out = [*range(k), *range(k + NAMED, LENGTH)]
-                    edge = padded[start + 2 + left_out[0]] * 256 + padded[start + 2 + left_out[1]]
-                    columns[f"edge{k}"] = pa.array(edge.astype(np.int32), mask=(start < 0) | (start + LENGTH > len(text)))
-                yield pa.RecordBatch.from_pydict(columns)
-
-
-def _named(triples: DataFrame) -> DataFrame:
-    """Replaces a, b, c by ``name``, the place of the triple in sorted order; triples that occur once go."""
-    repeated = triples.groupBy("a", "b", "c").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    # Ids grow from partition to partition and within each, so they follow the order; written once, they stay.
-    names = stage(repeated.orderBy("a", "b", "c").withColumn("name", F.monotonically_increasing_id()), "names")
-    return stage(triples.join(names, ["a", "b", "c"]).drop("a", "b", "c"), "named-suffixes")
-
-
-def _triples(named: DataFrame, second: int, third: int) -> DataFrame:
-    """Each suffix with its own name and those of the suffixes ``second`` and ``third`` bytes on."""
-    def later(shift: int, column: str) -> DataFrame:
-        return named.select("row", (F.col("at") - shift).alias("at"), F.col("name").alias(column))
-
-    return (named.withColumnRenamed("name", "a").join(later(second, "b"), ["row", "at"])
-            .join(later(third, "c"), ["row", "at"]))
-
-
-def repeated_strings(texts: DataFrame) -> DataFrame:
-    """(row, start): where a string of 200 bytes starts that also starts elsewhere in ``texts``.
-
-    texts: row (an id of its own for each text) and text.
-    """
-    named = _named(texts.mapInArrow(_sample, "row long, at int, a long, b long, c long, edge0 int, edge1 int, edge2 int"))
-    for _, second, third in DEPTHS[1:]:
-        named = _named(_triples(named, second, third))
-    merged = named.select("row", "at", "name", F.posexplode(F.array("edge0", "edge1", "edge2")).alias("back", "edge")).where("edge IS NOT NULL")
-    order = ["name", "back", "edge"]
-    equal = merged.groupBy(*order).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return merged.join(equal, order).select("row", (F.col("at") - F.col("back")).alias("start")).distinct()
-
-
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+    shared = shared_runs(docs, TWO_HUNDRED_BYTES)
+    alike, unlike = shared.where("NOT mixed AND NOT loops").select("row", "start", "n"), shared.where("mixed OR loops")
+    stretches = stage(unlike.groupBy("core", "content").agg(F.min(F.struct("row", "start", "n")).alias("one"), F.count("*").alias("copies")), "stretches")
+    large = stage(stretches.groupBy("core").agg(F.sum(F.col("one.n") + LENGTH - 1).alias("bytes")).where(F.col("bytes") > most_bytes).select("core"), "large-markers")
+    wanted = (stretches.join(large, "core", "left_anti").groupBy("one.row")
+              .agg(F.collect_list(F.struct("one.start", "one.n", "core", "content", "copies")).alias("wanted")))
+    found = stage(docs.join(wanted, "row").select("text", "wanted")
+                  .mapInArrow(_cut_out, "core long, content long, copies long, stretch binary")
+                  .repartition("core").sortWithinPartitions("core").mapInArrow(_search, "content long, at int, n int"), "repeated")
+    repeats = alike.unionByName(unlike.select("row", "start", "content").join(found, "content")
+                                .select("row", (F.col("start") + F.col("at")).alias("start"), "n"))
+    if large.isEmpty():
+        return repeats
+    return repeats.unionByName(repeats_by_window(docs, unlike.join(large, "core", "left_semi"), TWO_HUNDRED_BYTES).select("row", "start", "n"))
+
+
+def remove_repeated_strings(docs: DataFrame, most_bytes: int = MOST_BYTES) -> DataFrame:
     """(doc_id, n, n_removed, n_spans, kept): texts without the strings of 200 bytes that occur elsewhere.
 
     docs: doc_id, text. All is judged on the input, and no occurrence stays;
@@ -109,11 +131,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     texts are empty, shorter texts stay whole, and rows repeated as a whole are
     copies of each other.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
-    texts = stage(docs.where(F.octet_length("text") >= LENGTH).groupBy("row").agg(F.any_value("text").alias("text"), F.count("*").alias("copies")), "texts")
-    copied = texts.where("copies > 1").select("row", F.lit(0).alias("start"), (F.octet_length("text") - LENGTH + 1).alias("n"))
-    single = repeated_strings(texts.select("row", "text")).withColumn("n", F.lit(1))
-    return without_spans(docs, copied.unionByName(single), TWO_HUNDRED_BYTES)
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    return without_spans(docs, repeated_strings(docs, most_bytes), TWO_HUNDRED_BYTES)
 
 
 def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
