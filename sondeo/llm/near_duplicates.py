@@ -29,6 +29,8 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 #: Counters that tell frequent shingles from rare ones.
 SLOTS = 1 << 20
+#: Bits for hashed ids, 64 to a row of the bitmap.
+ID_SLOTS = 1 << 24
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +122,21 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "members": pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
+def members_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, members) of all documents in ``ids`` (doc_id), and of a few others.
+
+    Texts stay where they are read: a broadcast bitmap of hashed ids, bounded for
+    any corpus, tells which ones are needed. Others that share a bit come along.
+    """
+    slot = F.xxhash64("doc_id").bitwiseAND(F.lit(ID_SLOTS - 1)).alias("slot")
+    part, bit = F.shiftright("slot", 6).alias("part"), F.expr("int(slot & 63)")
+    bitmap = (ids.where("doc_id IS NOT NULL").select(slot).groupBy(part)
+              .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")))
+    return (docs.where("doc_id IS NOT NULL").select("doc_id", "text", slot).withColumn("part", part)
+            .join(F.broadcast(bitmap), "part").where(F.getbit("bits", bit) == 1)
+            .select("doc_id", "text").mapInArrow(_members, "doc_id long, members binary"))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -244,8 +261,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     buckets = leaders.select("doc_id", F.explode("bands").alias("bucket"))
     pivots = buckets.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high")).where("pivot < high").drop("high")
     crowded = stage(buckets.join(pivots, "bucket"), "buckets")
-    members = stage(docs.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
-                    .mapInArrow(_members, "doc_id long, members binary"), "members")
+    members = stage(members_of(docs, crowded), "members")
 
     pairs = crowded.where("doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b", "pivot AS a_root", "doc_id AS b_root")
     _, merged = _linked(pairs, members, least)
