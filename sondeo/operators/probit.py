@@ -30,9 +30,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sondeo.sources.sinks import stage
 
@@ -90,6 +92,18 @@ class _Rows:
     lam: np.ndarray
 
 
+def _far_tail(eta: np.ndarray) -> np.ndarray:
+    """P(Z > |eta|)."""
+    return np.fromiter(map(math.erfc, np.abs(eta) / math.sqrt(2.0)), float, len(eta)) / 2.0
+
+
+@F.pandas_udf(DoubleType())
+def probability(eta: pd.Series) -> pd.Series:
+    """P(Z <= eta). One call, however long the expression of the score: it is not repeated in the plan."""
+    tail = _far_tail(eta.to_numpy())
+    return pd.Series(np.where(eta > 0, 1.0 - tail, tail))
+
+
 def _fitted(batch: pa.RecordBatch, betas: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, _Rows]]:
     """(group, its rows in the batch, their values) for each group with coefficients."""
     group, y, w = (batch.column(c).to_numpy() for c in ("_g", "_y", "_w"))
@@ -97,7 +111,7 @@ def _fitted(batch: pa.RecordBatch, betas: dict[int, np.ndarray]) -> Iterator[tup
     for g in set(group.tolist()) & betas.keys():
         here = np.flatnonzero(group == g)
         eta = x[here] @ betas[g]
-        tail = np.fromiter(map(math.erfc, np.abs(eta) / math.sqrt(2.0)), float, len(eta)) / 2.0
+        tail = _far_tail(eta)
         mu, mu1 = (np.maximum(np.where(up, 1.0 - tail, tail), PROB_FLOOR) for up in (eta > 0, eta <= 0))
         phi = np.exp(-eta * eta / 2.0) / math.sqrt(2.0 * math.pi)
         lam = y[here] * phi / mu - (1.0 - y[here]) * phi / mu1

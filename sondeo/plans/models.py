@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sondeo import presets
 from sondeo.functions.normal import normal_cdf
-from sondeo.operators.probit import ProbitModels, marginal_effects, two_sided_p
+from sondeo.operators.probit import ProbitModels, marginal_effects, probability, two_sided_p
 from sondeo.operators.ranking import running_totals
 from sondeo.schemas import PK
 from sondeo.sources.sinks import stage
@@ -192,7 +192,12 @@ def with_probability(sample: DataFrame, name: str, fits, levels: dict, sources:
     scores = {g: linear_score(fits[source], levels[source], numeric_terms(sample)) for g, source in sources.items()}
     if not scores:
         return sample.withColumn(name, F.lit(None).cast("double"))
-    return sample.withColumn("_score", _by_cohort(scores)).withColumn(name, normal_cdf("_score")).drop("_score")
+    return sample.withColumn(name, probability(_by_cohort(scores)))
+
+
+def _of_cohorts(sample: DataFrame, cohorts) -> DataFrame:
+    """The rows of some cohorts. To filter by a probability instead would compute it twice."""
+    return sample.where(F.coalesce(_by_cohort({g: F.lit(True) for g in cohorts}), F.lit(False)))
 
 
 DECOMPOSITION_SCHEMA = ("edad_min int, edad_max int, observada_2018 double, observada_2024 double, predicha_2018 double, "
@@ -229,10 +234,10 @@ def change_decomposition(sample: DataFrame, waves: tuple[int, int] = presets.WAV
         return F.sum(here * value) / F.nullif(F.sum(here), F.lit(0.0))
 
     sources = {(w, *b): (w, *b) for w in waves for b in bands}
-    rows = with_probability(fixed, "_own", fits, levels, sources)
+    rows = with_probability(_of_cohorts(fixed, sources), "_own", fits, levels, sources)
     rows = with_probability(rows, "_early", fits, levels, {g: (early, *g[1:]) for g in sources})
     seen, own = F.col(presets.MODEL_RESPONSE), F.col("_own")
-    means = rows.where(F.col("_own").isNotNull()).groupBy("edad_min", "edad_max").agg(
+    means = rows.groupBy("edad_min", "edad_max").agg(
         mean(seen, early).alias("observada_2018"), mean(seen, late).alias("observada_2024"),
         mean(own, early).alias("predicha_2018"), mean(own, late).alias("predicha_2024"), mean(F.col("_early"), late).alias("contrafactual"))
     return means.select("*", (F.col("contrafactual") - F.col("predicha_2018")).alias("composicion"),
@@ -263,8 +268,8 @@ def forecast_check(sample: DataFrame, waves: tuple[int, int] = presets.WAVES) ->
             bands.append((late, *band))
     if not bands:
         return fixed.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    rows = with_probability(fixed, "p_2018", fits, levels, {g: (early, *g[1:]) for g in bands})
-    rows = with_probability(rows, "p_2024", fits, levels, {g: g for g in bands if g in fitted}).where("p_2018 IS NOT NULL")
+    rows = with_probability(_of_cohorts(fixed, bands), "p_2018", fits, levels, {g: (early, *g[1:]) for g in bands})
+    rows = with_probability(rows, "p_2024", fits, levels, {g: g for g in bands if g in fitted})
     y, w = F.col(presets.MODEL_RESPONSE), F.col(presets.MODEL_WEIGHT)
     band = ["edad_min", "edad_max"]
     long = rows.select(*band, w.alias("w"), y.alias("y"), F.explode(F.map_from_arrays(F.lit(["2018", "2024"]), F.array("p_2018", "p_2024"))).alias("modelo", "p"))

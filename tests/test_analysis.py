@@ -6,9 +6,11 @@ import random
 import tempfile
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 
 from sondeo import presets
+from sondeo.operators.probit import ProbitFit
 from sondeo.plans import analysis, models, sampling
 from sondeo.plans.load import Warehouse
 
@@ -54,6 +56,17 @@ def test_decomposition_follows_from_the_coefficients(spark):
     assert [tuple(r) for r in got] == [pytest.approx(want, abs=1e-9)]
 
 
+def test_a_filter_does_not_multiply_the_score(spark):
+    """A plan that repeats the score in each step of the normal distribution takes longer to make than to run."""
+    cohort, levels = (2024, 15, 17), {"escolaridad_padres": [1, 2], "region": ["Centro", "Norte"]}
+    sample = _sample(spark, waves=(2024,))
+    fit = ProbitFit(cohort, [], np.full(len(models.cohort_terms(levels, models.numeric_terms(sample))), 0.1))
+    rows = models.with_probability(sample, "p", {cohort: fit}, {cohort: levels}, {cohort: cohort}).where("p IS NOT NULL")
+    plan = rows.agg({"p": "avg"})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("horas_no_estudio") < 10
+    assert rows.count() == 400
+
+
 def test_forecasts_against_all_pairs(spark):
     from pyspark.sql import functions as F
 
