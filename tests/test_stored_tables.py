@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sondeo.plans import load
 from sondeo.schemas import SPECS
+from sondeo.session import METHOD_CONF
 from sondeo.sources.tables import RAW_TABLES, RawTables, table_path
 from sondeo.sources.versions import VersionedTable
 
@@ -117,3 +118,11 @@ def test_refresh_rebuilds_only_what_changed(spark, delivery):
     assert len(report) == 14 and report["censo_2020"].filas == wh.clean("censo_2020").count()
     rows.repartition(3).write.mode("overwrite").parquet(path)  # the same rows in other files
     assert not any(r.rehecha for r in load.refresh_changed(RawTables(spark, delivery), wh).collect())
+
+
+def test_wide_tables_get_code_that_the_jvm_compiles(spark):
+    fresh, own = spark.newSession(), spark.newSession()
+    own.conf.set(METHOD_CONF, "9000")
+    for session in (fresh, own):
+        load.Warehouse(session, "unused")
+    assert (fresh.conf.get(METHOD_CONF), own.conf.get(METHOD_CONF)) == ("8000", "9000")
