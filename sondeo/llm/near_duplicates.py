@@ -31,6 +31,8 @@ BANDS, ROWS = 16, 4
 SLOTS = 1 << 20
 #: Bits for hashed ids, 64 to a row of the bitmap.
 ID_SLOTS = 1 << 24
+#: Bytes of text whose shingles are held at once; each takes up to a hundred times as much memory.
+SLICE = 1 << 20
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +93,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+    for batch in pieces(batches, most_bytes=SLICE):
         text, shingle, count = _shingles(batch.column("text"))
         lines = signatures(text, shingle, count, batch.num_rows, BANDS * ROWS)
         sums = np.zeros(batch.num_rows + 1, np.uint64)
@@ -111,7 +113,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shingle occurrence as four bytes, sorted, so that multisets compare as sets."""
-    for batch in pieces(batches):
+    for batch in pieces(batches, most_bytes=SLICE):
         text, shingle, count = _shingles(batch.column("text"))
         turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         codes = (mixed(np.repeat(shingle, count), 0) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype("<u4")
